@@ -29,5 +29,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
-        reader = reader.option("basePath", os.path.dirname(local))
+        # A file stream takes a folder or a glob; a single file is given as a
+        # glob that matches only itself.
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
