@@ -45,3 +45,48 @@ def sorted_partition(items: DataFrame, id_value: int) -> DataFrame:
 def expire(items: DataFrame, as_of: int) -> DataFrame:
     """Items still alive at epoch second ``as_of``: no ttl, or ttl at or after it."""
     return items.where(F.col("ttl").isNull() | (F.col("ttl") >= F.lit(as_of)))
+
+
+class ItemStore:
+    """The item table as versioned Parquet folders below ``root``.
+
+    A merge writes the new table to ``v=<n+1>`` and then records ``n+1`` in
+    ``versions``; readers take the newest recorded version.  The folder being
+    read is never overwritten, and an interrupted merge leaves an unrecorded
+    folder that no reader sees.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self):
+        try:
+            return self.spark.read.parquet(f"{self.root}/versions")
+        except Exception:
+            return None
+
+    def version(self) -> int:
+        v = self._versions()
+        if v is None:
+            return 0
+        top = v.agg(F.max("version")).first()[0]
+        return int(top or 0)
+
+    def current(self) -> DataFrame:
+        n = self.version()
+        if n == 0:
+            return self.spark.createDataFrame(
+                [], "ID bigint, Height string, ttl bigint, label string, put_at timestamp, put_id bigint"
+            )
+        return self.spark.read.parquet(f"{self.root}/v={n}").select(*ITEM_COLUMNS)
+
+    def replace(self, items: DataFrame) -> int:
+        n = self.version() + 1
+        items.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/v={n}")
+        self.spark.createDataFrame([(n,)], "version bigint").write.mode("append").parquet(f"{self.root}/versions")
+        return n
+
+    def merge(self, puts: DataFrame) -> int:
+        """Apply ``puts`` on top of the current items as a new version."""
+        return self.replace(apply_puts(puts, self.current()))

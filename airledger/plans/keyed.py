@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import keyed
 from airledger.plans.common import tables
+from airledger.session import work_path
 
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
@@ -26,3 +27,20 @@ def keyed_item_scan_filter(spark: SparkSession, root: str, height: str = "1.91m"
 def keyed_sorted_query(spark: SparkSession, root: str, id_value: int = 1) -> DataFrame:
     """Current items of one partition key in ascending sort-key order."""
     return keyed.sorted_partition(_items(spark, root), id_value)
+
+
+def apply_item_puts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all puts into a versioned item table and return its current items."""
+    (puts,) = tables(spark, root, "key_puts")
+    store = keyed.ItemStore(spark, target or work_path(spark, "items"))
+    store.merge(puts)
+    return store.current()
+
+
+def expire_items_ttl(spark: SparkSession, root: str, as_of: int = 1656633600, target: str | None = None) -> DataFrame:
+    """Drop items whose time-to-live has passed at ``as_of`` and keep the rest as the new item table."""
+    (puts,) = tables(spark, root, "key_puts")
+    store = keyed.ItemStore(spark, target or work_path(spark, "items"))
+    store.merge(puts)
+    store.replace(keyed.expire(store.current(), as_of))
+    return store.current()
