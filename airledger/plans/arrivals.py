@@ -6,7 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import arrivals
 from airledger.plans.common import tables
-
+from airledger.plans import duckdb_expressions as D
+
+
+_DECODED = """
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM arrival_messages),
+k AS (
+  SELECT message_id, sent_at,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].s3.object.key') END AS raw_key,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].eventTime') END AS event_time
+  FROM m
+),
+d AS (SELECT message_id, sent_at, event_time, url_decode(replace(raw_key, '+', ' ')) AS decoded_key
+      FROM k WHERE raw_key IS NOT NULL)
+"""
+
+# DuckDB over the same tables: seconds from upload to notification.
+ARRIVAL_LATENCY_SQL = _DECODED + """
+SELECT d.message_id, l.object_key, l.last_modified, d.sent_at,
+       (epoch_us(d.sent_at) - epoch_us(l.last_modified)) / 1000000.0 AS latency_seconds
+FROM d JOIN landing_objects l ON l.object_key = d.decoded_key
+"""
+
+# DuckDB over the same tables: listed objects never announced.
+OBJECTS_WITHOUT_NOTIFICATION_SQL = _DECODED + """
+SELECT object_key, size_bytes, last_modified FROM landing_objects
+WHERE object_key NOT IN (SELECT decoded_key FROM d WHERE decoded_key IS NOT NULL)
+"""
+
+# DuckDB over the same tables: notifications of objects not listed.
+NOTIFICATIONS_WITHOUT_OBJECT_SQL = _DECODED + """
+SELECT message_id, decoded_key, event_time, sent_at FROM d
+WHERE decoded_key NOT IN (SELECT object_key FROM landing_objects)
+"""
 
 def arrival_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from each object's upload to its notification."""

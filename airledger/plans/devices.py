@@ -6,7 +6,112 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import devices, outliers
 from airledger.plans.common import tables
-
+from airledger.plans import duckdb_expressions as D
+
+
+_TIMED = f"""
+WITH ok AS (
+  SELECT *, {D.reading_time('time_date')} AS rt FROM pollution_readings
+  WHERE name IS NOT NULL AND {D.reading_time('time_date')} IS NOT NULL
+)
+"""
+
+# DuckDB over the same tables: hourly statistics per device.
+HOURLY_STATION_POLLUTION_SQL = _TIMED + """
+SELECT name, date_trunc('hour', rt) AS hour, count(*) AS lines, avg(measurement_pm10Atmo) AS avg_pm10,
+       avg(measurement_pm25Atmo) AS avg_pm25, avg(measurement_pm100Atmo) AS avg_pm100,
+       max(measurement_pm100Atmo) AS max_pm100
+FROM ok GROUP BY name, date_trunc('hour', rt)
+"""
+
+# DuckDB over the same tables: per device and UTC day of the epoch time.
+STATION_DAILY_SUMMARY_SQL = f"""
+SELECT name, {D.nanos_day('time_nano')} AS day, count(*) AS lines, count(measurement_pm100Atmo) AS pm100_lines,
+       min(measurement_pm100Atmo) AS min_pm100, max(measurement_pm100Atmo) AS max_pm100,
+       avg(measurement_pm100Atmo) AS avg_pm100
+FROM pollution_readings WHERE name IS NOT NULL AND time_nano IS NOT NULL
+GROUP BY name, {D.nanos_day('time_nano')}
+"""
+
+# DuckDB over the same tables: the latest line per device.
+LATEST_READING_PER_DEVICE_SQL = """
+SELECT name, time_nano, object_key, measurement_pm10Atmo, measurement_pm25Atmo, measurement_pm100Atmo FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY time_nano DESC, object_key DESC,
+         measurement_pm100Atmo DESC NULLS LAST, measurement_pm10Atmo DESC NULLS LAST,
+         measurement_pm25Atmo DESC NULLS LAST) AS rn
+  FROM pollution_readings WHERE name IS NOT NULL AND time_nano IS NOT NULL
+) WHERE rn = 1
+"""
+
+# DuckDB over the same tables: the device registry.
+DEVICE_REGISTRY_SQL = f"""
+WITH base AS (SELECT * FROM pollution_readings WHERE name IS NOT NULL),
+s AS (SELECT name, count(*) AS lines, min({D.reading_time('time_date')}) AS first_seen,
+             max({D.reading_time('time_date')}) AS last_seen FROM base GROUP BY name),
+pc AS (SELECT name, location_latitude, location_longitude, count(*) AS n FROM base
+       WHERE location_latitude IS NOT NULL AND location_longitude IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY n DESC, location_latitude,
+                     location_longitude) AS rn FROM pc) WHERE rn = 1),
+nc AS (SELECT name, location_name, count(*) AS n FROM base WHERE location_name IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY n DESC,
+                     location_name COLLATE "C") AS rn FROM nc) WHERE rn = 1)
+SELECT s.name, s.lines, s.first_seen, s.last_seen, p.location_latitude, p.location_longitude, l.location_name
+FROM s LEFT JOIN p ON p.name = s.name LEFT JOIN l ON l.name = s.name
+"""
+
+# DuckDB over the same tables: data-quality counts per device.
+READINGS_NULL_RATES_BY_STATION_SQL = f"""
+SELECT name, count(*) AS lines,
+       count(*) FILTER (WHERE {D.reading_time('time_date')} IS NULL) AS bad_time,
+       count(*) FILTER (WHERE measurement_pm10Atmo IS NULL) AS null_pm10,
+       count(*) FILTER (WHERE measurement_pm25Atmo IS NULL) AS null_pm25,
+       count(*) FILTER (WHERE measurement_pm100Atmo IS NULL) AS null_pm100,
+       count(*) FILTER (WHERE location_latitude IS NULL OR location_longitude IS NULL) AS null_location,
+       count(*) FILTER (WHERE coalesce(measurement_pm10Atmo IN (-1, 9999), false)
+                           OR coalesce(measurement_pm25Atmo IN (-1, 9999), false)
+                           OR coalesce(measurement_pm100Atmo IN (-1, 9999), false)) AS sentinel_pm
+FROM pollution_readings GROUP BY name
+"""
+
+# DuckDB over the same tables: silent stretches of six hours or more.
+STATION_HOURLY_GAPS_SQL = _TIMED + """,
+h AS (SELECT DISTINCT name, date_trunc('hour', rt) AS hour FROM ok),
+n AS (SELECT name, hour, lead(hour) OVER (PARTITION BY name ORDER BY hour) AS nxt FROM h)
+SELECT name, hour + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       CAST((epoch(nxt) - epoch(hour)) / 3600 - 1 AS BIGINT) AS missing_hours
+FROM n WHERE nxt IS NOT NULL AND (epoch(nxt) - epoch(hour)) / 3600 - 1 >= 6
+"""
+
+# DuckDB over the same tables: activity sessions split by silences over three hours.
+STATION_ACTIVITY_SESSIONS_SQL = _TIMED + """,
+o AS (SELECT name, rt, lag(rt) OVER (PARTITION BY name ORDER BY rt) AS prev FROM ok),
+m AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch(rt) - epoch(prev) > 10800 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY name ORDER BY rt ROWS UNBOUNDED PRECEDING) AS s FROM o)
+SELECT name, min(rt) AS session_start, max(rt) AS session_end, count(*) AS lines FROM m GROUP BY name, s
+"""
+
+# DuckDB over the same tables: hourly PM100 with short gaps filled linearly.
+GAP_FILL_INTERPOLATION_SQL = _TIMED + """,
+h AS (SELECT name, date_trunc('hour', rt) AS hour, avg(measurement_pm100Atmo) AS v FROM ok
+      GROUP BY 1, 2 HAVING avg(measurement_pm100Atmo) IS NOT NULL),
+n AS (SELECT *, lead(hour) OVER w AS h1, lead(v) OVER w AS v1 FROM h WINDOW w AS (PARTITION BY name ORDER BY hour)),
+g AS (SELECT *, CAST((epoch(h1) - epoch(hour)) / 3600 AS BIGINT) AS steps FROM n WHERE h1 IS NOT NULL)
+SELECT name, hour, v AS pm100, false AS filled FROM h
+UNION ALL
+SELECT name, hour + i * INTERVAL 1 HOUR, v + (v1 - v) * i / steps, true
+FROM g, range(1, steps) t(i) WHERE steps >= 2 AND steps - 1 <= 6
+"""
+
+# DuckDB over the same tables: lines far from the device median in MADs.
+PM_ANOMALY_FLAGS_SQL = """
+WITH v AS (SELECT * FROM pollution_readings WHERE name IS NOT NULL AND measurement_pm100Atmo IS NOT NULL),
+m AS (SELECT name, quantile_cont(measurement_pm100Atmo, 0.5) AS median FROM v GROUP BY name),
+d AS (SELECT v.name, m.median, quantile_cont(abs(v.measurement_pm100Atmo - m.median), 0.5) AS mad
+      FROM v JOIN m USING (name) GROUP BY v.name, m.median)
+SELECT v.object_key, v.name, v.time_nano, v.measurement_pm100Atmo AS pm100, d.median, d.mad
+FROM v JOIN d USING (name)
+WHERE d.mad > 0 AND abs(v.measurement_pm100Atmo - d.median) > 5 * d.mad
+"""
 
 def _pollution(spark: SparkSession, root: str) -> DataFrame:
     (p,) = tables(spark, root, "pollution_readings")

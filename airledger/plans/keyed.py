@@ -7,8 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.operators import keyed
 from airledger.plans.common import tables
 from airledger.session import work_path
+from airledger.plans import duckdb_expressions as D
 
 
+_ITEMS = """
+WITH items AS (
+  SELECT ID, Height, ttl, label, put_at, put_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY ID, Height ORDER BY put_at DESC, put_id DESC) AS rn FROM key_puts
+  ) WHERE rn = 1
+)
+"""
+
+# DuckDB over the same tables: the current items.
+APPLY_ITEM_PUTS_SQL = _ITEMS + "SELECT * FROM items"
+
+# DuckDB over the same tables: item (1, '1.91m').
+KEYED_ITEM_LOOKUP_SQL = _ITEMS + "SELECT * FROM items WHERE ID = 1 AND Height = '1.91m'"
+
+# DuckDB over the same tables: items with Height '1.91m'.
+KEYED_ITEM_SCAN_FILTER_SQL = _ITEMS + "SELECT * FROM items WHERE Height = '1.91m'"
+
+# DuckDB over the same tables: items of ID 1 ranked by Height in code-point order.
+KEYED_SORTED_QUERY_SQL = _ITEMS + """
+SELECT *, row_number() OVER (ORDER BY Height COLLATE "C") AS position FROM items WHERE ID = 1
+"""
+
+# DuckDB over the same tables: items alive at 2022-07-01T00:00:00Z.
+EXPIRE_ITEMS_TTL_SQL = _ITEMS + "SELECT * FROM items WHERE ttl IS NULL OR ttl >= 1656633600"
+
 def _items(spark: SparkSession, root: str) -> DataFrame:
     (puts,) = tables(spark, root, "key_puts")
     return keyed.apply_puts(puts)

@@ -10,12 +10,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans.common import REPORT_CITY, estimates, tables
+from airledger.plans import duckdb_expressions as D
 from airledger.schemas import ARRIVAL_MESSAGE
 from airledger.session import use_utc, work_path
 from airledger.sources.tables import stream_table, table_path
 from airledger.streaming import arrivals, readings
 
 
+_JUDGED = """
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM arrival_messages),
+p AS (
+  SELECT message_id, body, sent_at,
+         CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.Records')) = 'ARRAY'
+           AND json_array_length(json_extract(body, '$.Records')) > 0 END AS has_records,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].s3.object.key') END AS k,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].eventTime') END AS t
+  FROM m
+),
+j AS (
+  SELECT *,
+    CASE
+      WHEN NOT coalesce(has_records, false) OR k IS NULL OR t IS NULL THEN 'malformed_body'
+      WHEN NOT (starts_with(k, 'pollution/') OR starts_with(k, 'sensor/') OR starts_with(k, 'weather/'))
+        THEN 'disallowed_prefix'
+      WHEN NOT (regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}Z$')
+                AND try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL) THEN 'bad_event_time'
+    END AS reason,
+    rpad(regexp_extract(t, '[.]([0-9]{1,6})Z$', 1), 6, '0') AS frac
+  FROM p
+)
+"""
+
+# DuckDB over the same tables: the ledger of accepted arrivals.
+ARRIVAL_LEDGER_STREAM_SQL = _JUDGED + """
+SELECT DISTINCT split_part(k, '/', -1) AS FileName,
+       substr(t, 1, 19) || CASE WHEN frac = '000000' THEN '' ELSE '.' || frac END AS Timestamp,
+       CAST(0 AS BIGINT) AS Status
+FROM j WHERE reason IS NULL
+"""
+
+# DuckDB over the same tables: rejected notifications.
+ARRIVAL_DEAD_LETTERS_SQL = _JUDGED + """
+SELECT message_id, reason, body, sent_at FROM j WHERE reason IS NOT NULL
+"""
+
+# DuckDB over the same tables: one row per message id.
+STREAM_MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT ON (message_id) message_id, body, sent_at FROM arrival_messages
+"""
+
+# DuckDB over the same tables: accepted arrivals per dataset and event-time hour.
+STREAM_ARRIVALS_PER_HOUR_SQL = _JUDGED + """
+SELECT split_part(k, '/', 1) AS dataset,
+       date_trunc('hour', strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S')) AS window_start,
+       count(*) AS arrivals
+FROM j WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+# DuckDB over the same tables: hourly PM100 per city.
+STREAM_HOURLY_CITY_PM_SQL = f"""
+WITH l AS (SELECT {D.folder_city('object_key')} AS city, date_trunc('hour', {D.reading_time('time_date')}) AS h,
+                  measurement_pm100Atmo FROM pollution_readings)
+SELECT city, h AS window_start, h + INTERVAL 1 HOUR AS window_end, count(*) AS lines,
+       avg(measurement_pm100Atmo) AS avg_pm100
+FROM l WHERE city IS NOT NULL AND h IS NOT NULL GROUP BY city, h
+"""
+
+# DuckDB over the same tables: streamed pollution lines with the Kyiv estimate.
+STREAM_ENRICH_POLLUTION_SQL = "WITH " + D.KYIV_ESTIMATES + "," + D.enriched_lines("pollution_readings") + """
+SELECT * FROM enriched
+"""
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return stream_table(spark, table_path(root, "arrival_messages"), ARRIVAL_MESSAGE)
