@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_READING_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _FOLDER_DATE_SHAPE = r"^\d{1,2}-\d{1,2}-\d{4}$"
 _EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
 NANOS_PER_DAY = 86_400_000_000_000
@@ -23,7 +22,10 @@ def reading_time(c) -> Column:
     impossible dates all give null; the row itself is kept by the caller.
     """
     c = _col(c)
-    return F.when(c.rlike(_READING_TIME_SHAPE), F.try_to_timestamp(c, F.lit(READING_TIME_FORMAT)))
+    # The pattern's fields are fixed-width, so with exactly 19 characters the
+    # strict parse accepts only the exact form; the length test is far cheaper
+    # than a regular expression on every line.
+    return F.when(F.length(c) == 19, F.try_to_timestamp(c, F.lit(READING_TIME_FORMAT)))
 
 
 def nanos_to_date(c) -> Column:
