@@ -61,10 +61,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def decoded_keys(messages: DataFrame) -> DataFrame:
-    """Distinct messages with ``decoded_key`` and ``event_time`` of the first record; no key, no row."""
-    p = parse_notifications(distinct_messages(messages))
-    return p.withColumn("decoded_key", K.form_decode("raw_key")).where(F.col("decoded_key").isNotNull()).select(
-        "message_id", "decoded_key", F.col("event_time_text").alias("event_time"), "sent_at"
+    """Distinct messages with ``decoded_key`` and ``event_time`` of the first record; no key, no row.
+
+    Deliveries of one message id are identical rows, so bodies are parsed
+    first and the repeats collapse with a hash aggregate over the few
+    extracted columns rather than a sort over whole bodies.
+    """
+    p = parse_notifications(messages)
+    return (
+        p.withColumn("decoded_key", K.form_decode("raw_key"))
+        .where(F.col("decoded_key").isNotNull())
+        .select("message_id", "decoded_key", F.col("event_time_text").alias("event_time"), "sent_at")
+        .distinct()
     )
 
 
