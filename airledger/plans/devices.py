@@ -113,6 +113,22 @@ FROM v JOIN d USING (name)
 WHERE d.mad > 0 AND abs(v.measurement_pm100Atmo - d.median) > 5 * d.mad
 """
 
+# DuckDB over the same tables: fault rates of the low-cost sensors.
+SENSOR_FAULT_RATES_SQL = """
+SELECT name, count(*) AS lines,
+       count(*) FILTER (WHERE coalesce(pms7003Measurement_pm10Atmo IN (0, 65535), false)
+                           OR coalesce(pms7003Measurement_pm25Atmo IN (0, 65535), false)
+                           OR coalesce(pms7003Measurement_pm100Atmo IN (0, 65535), false)) AS fault_lines,
+       count(*) FILTER (WHERE pms7003Measurement_pm10Atmo IS NULL OR pms7003Measurement_pm25Atmo IS NULL
+                           OR pms7003Measurement_pm100Atmo IS NULL) AS missing_pm_lines,
+       count(*) FILTER (WHERE dht11Measurement_humidity IS NULL) AS missing_humidity_lines,
+       (count(*) FILTER (WHERE coalesce(pms7003Measurement_pm10Atmo IN (0, 65535), false)
+                           OR coalesce(pms7003Measurement_pm25Atmo IN (0, 65535), false)
+                           OR coalesce(pms7003Measurement_pm100Atmo IN (0, 65535), false))) / count(*) AS fault_share
+FROM sensor_readings GROUP BY name
+"""
+
+
 def _pollution(spark: SparkSession, root: str) -> DataFrame:
     (p,) = tables(spark, root, "pollution_readings")
     return p
@@ -176,3 +192,9 @@ def iterative_outlier_clipping(spark: SparkSession, root: str, k: float = 3.0) -
 def pm_anomaly_flags(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
     """Lines whose PM100 lies more than ``k`` MADs from the device median."""
     return outliers.mad_flags(_pollution(spark, root), k)
+
+
+def sensor_fault_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per low-cost sensor: lines, lines with fault values (0 or 65535) or missing readings, and the fault share."""
+    (s,) = tables(spark, root, "sensor_readings")
+    return devices.sensor_faults(s)
