@@ -62,3 +62,36 @@ def scan_rows_as_text(spark: SparkSession, path: str, recursive: bool = True) ->
 
 def string_schema(n: int) -> StructType:
     return StructType([StructField(f"_c{i}", StringType()) for i in range(n)])
+
+
+def scan_tolerant(spark: SparkSession, dataset: str, root: str) -> DataFrame:
+    """Readings files below ``root`` as text under the dataset's column names, whole bad files skipped.
+
+    A file is skipped when it is empty, is not valid UTF-8, or has a row with
+    more fields than the dataset has columns; short rows are padded with
+    nulls.  Values stay text, as written.  Adds ``object_key``.  Validity is
+    decided per file with two scans (parsed rows and raw bytes) and an
+    anti-join, so no file is ever held whole in one place.
+    """
+    names = [f.name for f in READINGS[dataset].fields]
+    schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_corrupt_record", StringType())])
+    rows = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("recursiveFileLookup", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("enforceSchema", True)
+        .csv(root)
+    )
+    rows = with_object_key(rows, root).where(~F.col("object_key").endswith("_enriched")).cache()
+    # Short rows are flagged as well; only rows with more fields than columns
+    # make a file unreadable.  Fields are counted at commas outside quotes.
+    fields = F.size(F.split(F.col("_corrupt_record"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
+    too_wide = rows.where(F.col("_corrupt_record").isNotNull() & (fields > len(names))).select("object_key")
+    raw = with_object_key(
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root
+    ).select("object_key", F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"), F.col("length"))
+    bad_bytes = raw.where(~F.col("utf8") | (F.col("length") == 0)).select("object_key")
+    bad = too_wide.unionByName(bad_bytes).distinct()
+    return rows.join(bad, "object_key", "left_anti").select(*names, "object_key")

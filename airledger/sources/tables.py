@@ -33,3 +33,9 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
         # glob that matches only itself.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def catalog_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Expose a Parquet dataset under a catalog name and read it back by that name."""
+    spark.read.parquet(path).createOrReplaceTempView(name)
+    return spark.table(name)
