@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airledger.functions import keys as K
 from airledger.functions import time as T
 from airledger.operators import arrivals
-from airledger.streaming.sinks import read_batches, read_upserts, write_batch
+from airledger.streaming.sinks import read_batches, read_upserts, snapshot, write_batch
 
 LEDGER_KEYS = ["FileName", "Timestamp"]
 LEDGER_SCHEMA = "FileName string, Timestamp string, Status bigint"
@@ -34,11 +34,12 @@ class LedgerPaths:
         return cls(f"{base}/ledger", f"{base}/dead_letters", f"{base}/checkpoint")
 
 
-def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = True):
+def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = True, snapshot_every: int = 100):
     """Start the ledger stream over ``messages`` (message_id, body, sent_at).
 
     With ``available_now`` the query processes what is there and stops;
-    otherwise it runs until stopped.  Returns the streaming query.
+    otherwise it runs until stopped.  Every ``snapshot_every`` batches the
+    ledger is snapshotted so that reads stay short.  Returns the streaming query.
     """
     unique = messages.dropDuplicates(["message_id"])
 
@@ -49,6 +50,8 @@ def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = Tr
             write_batch(arrivals.dead_letters(judged), batch_id, paths.dead_letters)
         finally:
             judged.unpersist()
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            snapshot(batch.sparkSession, paths.ledger, LEDGER_SCHEMA, LEDGER_KEYS)
 
     writer = unique.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

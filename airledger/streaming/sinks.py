@@ -1,9 +1,13 @@
 """Idempotent micro-batch sinks on plain Parquet.
 
-Each micro-batch is written to its own folder ``batch=<id>``, replacing any
-earlier attempt of the same batch, so a batch replayed after a failure leaves
-the sink as it was.  An upsert sink is resolved on read: for each key the row
-of the latest batch wins.  Nothing ever rewrites the folders being read.
+Each micro-batch is written to its own folder ``batches/batch=<id>``,
+replacing any earlier attempt of the same batch, so a batch replayed after a
+failure leaves the sink as it was.  An upsert sink is resolved on read: for
+each key the row of the latest batch wins.  A snapshot,
+``snapshots/upto=<id>``, holds the resolved rows of all batches up to ``id``;
+readers merge the latest complete snapshot with the newer batches only, which
+partition pruning keeps to the folders written since.  Nothing ever rewrites
+a folder being read.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+    return f"{root.rstrip('/')}/batches/batch={batch_id}"
 
 
 def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
@@ -21,9 +25,9 @@ def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _has_batches(spark: SparkSession, root: str) -> bool:
+def _readable(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(root).limit(0).collect()
+        spark.read.parquet(path).limit(0).collect()
         return True
     except Exception:
         return False
@@ -31,9 +35,24 @@ def _has_batches(spark: SparkSession, root: str) -> bool:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batches of a sink with their ``batch`` number; empty when none was written."""
-    if not _has_batches(spark, root):
+    path = f"{root.rstrip('/')}/batches"
+    if not _readable(spark, path):
         return spark.createDataFrame([], f"{schema}, batch bigint")
-    return spark.read.parquet(root)
+    return spark.read.parquet(path)
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    path = f"{root.rstrip('/')}/snapshots"
+    if not _readable(spark, path):
+        return None
+    top = spark.read.parquet(path).agg(F.max("upto")).first()[0]
+    return None if top is None else int(top)
+
+
+def _resolve(data: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in data.columns if c not in keys and c != "batch"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
+    return data.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def read_upserts(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
@@ -43,6 +62,26 @@ def read_upserts(spark: SparkSession, root: str, schema: str, keys: list[str]) -
     combined map-side before the shuffle.
     """
     data = read_batches(spark, root, schema)
-    values = [c for c in data.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-    return data.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    upto = latest_snapshot(spark, root)
+    if upto is not None:
+        snap = spark.read.parquet(f"{root.rstrip('/')}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("bigint"))
+        data = snap.unionByName(data.where(F.col("batch") > upto))
+    return _resolve(data, keys)
+
+
+def snapshot(spark: SparkSession, root: str, schema: str, keys: list[str]) -> int | None:
+    """Write the resolved rows of all batches so far as a snapshot; returns the last batch it covers."""
+    batches = read_batches(spark, root, schema)
+    top = batches.agg(F.max("batch")).first()[0]
+    if top is None:
+        return None
+    upto = int(top)
+    data = batches.where(F.col("batch") <= upto)
+    previous = latest_snapshot(spark, root)
+    if previous is not None:
+        snap = spark.read.parquet(f"{root.rstrip('/')}/snapshots/upto={previous}")
+        data = snap.withColumn("batch", F.lit(previous).cast("bigint")).unionByName(
+            data.where(F.col("batch") > previous)
+        )
+    _resolve(data, keys).write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
+    return upto

@@ -71,7 +71,7 @@ def test_stream_restart_equals_uninterrupted_run(spark, scratch):
 
     def run(paths):
         s = stream_table(spark, src, ARRIVAL_MESSAGE, files_per_batch=1)
-        streaming.run_ledger(s, paths).awaitTermination()
+        streaming.run_ledger(s, paths, snapshot_every=2).awaitTermination()
 
     stopped = streaming.LedgerPaths.under(os.path.join(scratch, "stopped"))
     run(stopped)
@@ -81,7 +81,9 @@ def test_stream_restart_equals_uninterrupted_run(spark, scratch):
     run(stopped)  # nothing new: a third start changes nothing
 
     whole = streaming.LedgerPaths.under(os.path.join(scratch, "whole"))
-    run(whole)
+    s = stream_table(spark, src, ARRIVAL_MESSAGE, files_per_batch=1)
+    streaming.run_ledger(s, whole, snapshot_every=0).awaitTermination()
+    assert os.path.isdir(os.path.join(stopped.ledger, "snapshots"))
     assert ledger_of(spark, stopped) == ledger_of(spark, whole) == {(f, t, 0) for f, t in LEDGER}
     dead = streaming.read_dead_letters(spark, stopped).collect()
     assert sorted(r.message_id for r in dead) == sorted(DEAD)
@@ -111,3 +113,18 @@ def test_hourly_arrivals_and_dedup_streams(spark, scratch):
     streaming.run_message_dedup(s, f"{scratch}/d", f"{scratch}/dc").awaitTermination()
     ids = [r.message_id for r in spark.read.parquet(f"{scratch}/d").collect()]
     assert sorted(ids) == sorted({m for m, _ in MESSAGES})
+
+
+def test_snapshot_then_newer_batches(spark, scratch):
+    from airledger.streaming.sinks import read_upserts, snapshot, write_batch
+
+    schema = "k string, v bigint"
+    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        write_batch(spark.createDataFrame(rows, schema), i, scratch)
+        if i == 1:
+            assert snapshot(spark, scratch, schema, ["k"]) == 1
+    write_batch(spark.createDataFrame([("b", 9)], schema), 3, scratch)
+    got = {r.k: r.v for r in read_upserts(spark, scratch, schema, ["k"]).collect()}
+    assert got == {"a": 2, "b": 9, "c": 3}
+    assert snapshot(spark, scratch, schema, ["k"]) == 3
+    assert {r.k: r.v for r in read_upserts(spark, scratch, schema, ["k"]).collect()} == got
