@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.time import folder_date
@@ -73,3 +73,34 @@ def key_city(key) -> Column:
 def form_decode(c) -> Column:
     """Form-decoded text: ``+`` is a space and ``%XX`` a UTF-8 byte; null when malformed."""
     return F.try_url_decode(_col(c))
+
+
+_PARTS, _LOC = "_key_parts", "_key_location_parts"
+
+
+def with_key_fields(df: DataFrame, key: str = "object_key", **fields: str) -> DataFrame:
+    """Adds columns derived from one split of ``key``: ``fields`` maps a new column name to one of
+    ``folder_date``, ``location``, ``city``, ``country``, ``dataset``, ``file_name`` or ``segments``.
+
+    Each key is split once (and its location once), however many fields are
+    taken from it, instead of once per field.
+    """
+    parts = F.col(_PARTS)
+    out = df.withColumn(_PARTS, F.split(F.col(key), "/", -1))
+    if any(f in ("city", "country") for f in fields.values()):
+        out = out.withColumn(_LOC, F.split(F.get(parts, 1), ",", -1))
+    loc = F.col(_LOC)
+    derived = {
+        "segments": lambda: F.size(parts),
+        "dataset": lambda: F.get(parts, 0),
+        "location": lambda: F.get(parts, 1),
+        "file_name": lambda: F.try_element_at(parts, F.lit(-1)),
+        "folder_date": lambda: F.when(F.size(parts) >= 3, folder_date(F.try_element_at(parts, F.lit(-2)))),
+        "city": lambda: F.when(F.size(loc) >= 3, F.trim(F.try_element_at(loc, F.lit(-2)))),
+        "country": lambda: F.when(
+            F.size(loc) >= 3, F.trim(F.regexp_replace(F.try_element_at(loc, F.lit(-1)), r"\)", ""))
+        ),
+    }
+    for name, field in fields.items():
+        out = out.withColumn(name, derived[field]())
+    return out.drop(_PARTS, _LOC)

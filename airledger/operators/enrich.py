@@ -21,10 +21,8 @@ ENRICHED_SUFFIX = "_enriched"
 
 def enrichable(readings: DataFrame, key: str = "object_key") -> DataFrame:
     """Lines of files that enrichment may process, with their ``folder_date``."""
-    k = F.col(key)
-    return readings.where(~k.endswith(ENRICHED_SUFFIX)).withColumn(
-        "folder_date", K.key_folder_date(k)
-    ).where(F.col("folder_date").isNotNull())
+    lines = readings.where(~F.col(key).endswith(ENRICHED_SUFFIX))
+    return K.with_key_fields(lines, key, folder_date="folder_date").where(F.col("folder_date").isNotNull())
 
 
 def enrich_with_city(readings: DataFrame, estimates: DataFrame, city: str) -> DataFrame:
@@ -43,12 +41,8 @@ def enrich_with_city(readings: DataFrame, estimates: DataFrame, city: str) -> Da
     )
 
 
-def enrich_by_folder_city(readings: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Every line gets the estimate of its own folder city on its file's folder date.
-
-    Adds ``city`` (the folder city as written) and ``tourist_estimation``.
-    """
-    columns = readings.columns
+def folder_city_lines(readings: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Lines joined to their own folder city's estimate, keeping ``folder_date``, ``city`` and ``country``."""
     lookup = broadcast_if_small(
         estimates.select(
             F.col("estimate_date").alias("folder_date"),
@@ -56,10 +50,18 @@ def enrich_by_folder_city(readings: DataFrame, estimates: DataFrame) -> DataFram
             F.col("estimated_no_people").alias("tourist_estimation"),
         )
     )
-    lines = (
-        enrichable(readings)
-        .withColumn("city", K.key_city("object_key"))
-        .where(F.col("city").isNotNull())
-        .withColumn("city_key", F.lower("city"))
-    )
-    return lines.join(lookup, ["folder_date", "city_key"], "inner").select(*columns, "city", "tourist_estimation")
+    lines = K.with_key_fields(
+        readings.where(~F.col("object_key").endswith(ENRICHED_SUFFIX)),
+        folder_date="folder_date",
+        city="city",
+        country="country",
+    ).where(F.col("folder_date").isNotNull() & F.col("city").isNotNull())
+    return lines.withColumn("city_key", F.lower("city")).join(lookup, ["folder_date", "city_key"], "inner")
+
+
+def enrich_by_folder_city(readings: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Every line gets the estimate of its own folder city on its file's folder date.
+
+    Adds ``city`` (the folder city as written) and ``tourist_estimation``.
+    """
+    return folder_city_lines(readings, estimates).select(*readings.columns, "city", "tourist_estimation")
