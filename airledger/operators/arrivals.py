@@ -98,3 +98,19 @@ def orphans(messages: DataFrame, listing: DataFrame) -> DataFrame:
     return m.join(listing.select(F.col("object_key").alias("decoded_key")), "decoded_key", "left_anti").select(
         "message_id", "decoded_key", "event_time", "sent_at"
     )
+
+
+def delay_by_dataset(messages: DataFrame, listing: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Per dataset and month of upload: notifications of listed objects, mean and largest delay, share late."""
+    lat = latency(messages, listing)
+    late = F.when(F.col("latency_seconds") > late_after_seconds, 1).otherwise(0)
+    return (
+        lat.groupBy(K.dataset_of("object_key").alias("dataset"), F.trunc("last_modified", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("notifications"),
+            F.avg("latency_seconds").alias("avg_delay_seconds"),
+            F.max("latency_seconds").alias("max_delay_seconds"),
+            F.sum(late).cast("long").alias("late_notifications"),
+        )
+        .withColumn("late_share", F.col("late_notifications") / F.col("notifications"))
+    )

@@ -40,6 +40,19 @@ SELECT message_id, decoded_key, event_time, sent_at FROM d
 WHERE decoded_key NOT IN (SELECT object_key FROM landing_objects)
 """
 
+# DuckDB over the same tables: notification delays per dataset and upload month.
+ARRIVAL_DELAY_BY_DATASET_SQL = _DECODED + """,
+lat AS (
+  SELECT l.object_key, l.last_modified, (epoch_us(d.sent_at) - epoch_us(l.last_modified)) / 1000000.0 AS s
+  FROM d JOIN landing_objects l ON l.object_key = d.decoded_key
+)
+SELECT split_part(object_key, '/', 1) AS dataset, CAST(date_trunc('month', last_modified) AS DATE) AS month,
+       count(*) AS notifications, avg(s) AS avg_delay_seconds, max(s) AS max_delay_seconds,
+       count(*) FILTER (WHERE s > 3600) AS late_notifications, count(*) FILTER (WHERE s > 3600) / count(*) AS late_share
+FROM lat GROUP BY 1, 2
+"""
+
+
 def arrival_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from each object's upload to its notification."""
     m, listing = tables(spark, root, "arrival_messages", "landing_objects")
@@ -56,3 +69,9 @@ def notifications_without_object(spark: SparkSession, root: str) -> DataFrame:
     """Notifications whose object is absent from the listing."""
     m, listing = tables(spark, root, "arrival_messages", "landing_objects")
     return arrivals.orphans(m, listing)
+
+
+def arrival_delay_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and upload month: how long notifications trail uploads, and the share over an hour."""
+    m, listing = tables(spark, root, "arrival_messages", "landing_objects")
+    return arrivals.delay_by_dataset(m, listing)

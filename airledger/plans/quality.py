@@ -49,6 +49,20 @@ SELECT object_key, name, reading_time, folder_date, CAST(folder_date - CAST(read
 FROM l WHERE reading_time IS NOT NULL AND folder_date > CAST(reading_time AS DATE)
 """
 
+# DuckDB over the same tables: late lines per city and reading month.
+LATE_SHARE_BY_CITY_SQL = f"""
+WITH l AS (
+  SELECT {D.folder_city('object_key')} AS city, {D.reading_time('time_date')} AS rt,
+         {D.folder_date('object_key')} AS folder_date
+  FROM pollution_readings
+)
+SELECT city, CAST(date_trunc('month', rt) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE folder_date > CAST(rt AS DATE)) AS late_lines,
+       count(*) FILTER (WHERE folder_date > CAST(rt AS DATE)) / count(*) AS late_share
+FROM l WHERE rt IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def _readings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     p, w, s = tables(spark, root, "pollution_readings", "weather_readings", "sensor_readings")
     return {"pollution": p, "weather": w, "sensor": s}
@@ -75,3 +89,9 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Pollution lines filed in a folder dated after their reading day."""
     (p,) = tables(spark, root, "pollution_readings")
     return quality.late_lines(p)
+
+
+def late_share_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and month, the share of pollution lines filed in a folder dated after their reading day."""
+    (p,) = tables(spark, root, "pollution_readings")
+    return quality.late_share_by_city(p)
