@@ -31,27 +31,21 @@ def under_prefix(listing: DataFrame, prefix: str) -> DataFrame:
 def city_objects(listing: DataFrame, pairs=CITY_COPIES) -> DataFrame:
     """Objects inside location folders that contain a dataset's city (case-sensitive substring).
 
-    A folder is a second segment of a key with at least three segments; every
-    key under a chosen folder is selected, markers and empty files included.
+    A folder is the second segment of a key with at least three segments; a
+    key is selected when its own folder is chosen, markers and empty files
+    included.  One pass over the listing, no join.
     """
     k = F.col("object_key")
-    out = None
-    for dataset, city in pairs:
-        keys = listing.where(k.startswith(f"{dataset}/"))
-        chosen = (
-            keys.where(K.segment_count(k) >= 3)
-            .select(K.location_of(k).alias("location"))
-            .where(F.col("location").contains(city))
-            .distinct()
-        )
-        picked = (
-            keys.withColumn("location", K.location_of(k))
-            .where(K.segment_count(k) >= 3)
-            .join(chosen, "location", "left_semi")
-            .select(F.lit(dataset).alias("dataset"), "object_key", "size_bytes")
-        )
-        out = picked if out is None else out.unionByName(picked)
-    return out
+    dataset = K.dataset_of(k)
+    city = F.lit(None).cast("string")
+    for name, c in reversed(pairs):
+        city = F.when(k.startswith(f"{name}/"), F.lit(c)).otherwise(city)
+    return (
+        listing.withColumn("city", city)
+        .where(F.col("city").isNotNull() & (K.segment_count(k) >= 3))
+        .where(K.location_of(k).contains(F.col("city")))
+        .select(dataset.alias("dataset"), "object_key", "size_bytes")
+    )
 
 
 def enrichment_outcomes(listing: DataFrame, lined_keys: DataFrame, kyiv_dates: DataFrame) -> DataFrame:
