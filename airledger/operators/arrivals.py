@@ -14,22 +14,30 @@ from airledger.functions import time as T
 from airledger.schemas import LEDGER_DATASETS, NOTIFICATION_BODY
 
 
-def parse_notifications(messages: DataFrame) -> DataFrame:
-    """Adds ``raw_key`` and ``event_time_text`` of the first record (null when absent) and ``has_records``."""
+def parse_notifications(messages: DataFrame, all_records: bool = False) -> DataFrame:
+    """Adds ``raw_key`` and ``event_time_text`` of the first record (null when absent) and ``has_records``.
+
+    With ``all_records`` every inner record gives its own row instead, and a
+    body without records still gives one row.
+    """
     body = F.from_json("body", NOTIFICATION_BODY)
-    first = F.try_element_at(F.col("_b.Records"), F.lit(1))
+    parsed = messages.withColumn("_b", body).withColumn(
+        "has_records", F.coalesce(F.size(F.col("_b.Records")) > 0, F.lit(False))
+    )
+    if all_records:
+        parsed = parsed.withColumn("_r", F.explode_outer(F.col("_b.Records")))
+    else:
+        parsed = parsed.withColumn("_r", F.try_element_at(F.col("_b.Records"), F.lit(1)))
     return (
-        messages.withColumn("_b", body)
-        .withColumn("has_records", F.coalesce(F.size(F.col("_b.Records")) > 0, F.lit(False)))
-        .withColumn("raw_key", first["s3"]["object"]["key"])
-        .withColumn("event_time_text", first["eventTime"])
-        .drop("_b")
+        parsed.withColumn("raw_key", F.col("_r.s3.object.key"))
+        .withColumn("event_time_text", F.col("_r.eventTime"))
+        .drop("_b", "_r")
     )
 
 
-def judge(messages: DataFrame, datasets=LEDGER_DATASETS) -> DataFrame:
+def judge(messages: DataFrame, datasets=LEDGER_DATASETS, all_records: bool = False) -> DataFrame:
     """Adds ``reason``: null when accepted, else the first of malformed_body, disallowed_prefix, bad_event_time."""
-    p = parse_notifications(messages)
+    p = parse_notifications(messages, all_records)
     allowed = F.lit(False)
     for d in datasets:
         allowed = allowed | F.col("raw_key").startswith(f"{d}/")

@@ -28,10 +28,17 @@ class LedgerPaths:
     ledger: str
     dead_letters: str
     checkpoint: str
+    keys: tuple[str, ...] = tuple(LEDGER_KEYS)
 
     @classmethod
-    def under(cls, base: str) -> "LedgerPaths":
-        return cls(f"{base}/ledger", f"{base}/dead_letters", f"{base}/checkpoint")
+    def under(cls, base: str, keys: tuple[str, ...] = tuple(LEDGER_KEYS)) -> "LedgerPaths":
+        """Folders below ``base``.  ``keys`` are the ledger's key columns; with ``("FileName",)`` alone the
+        latest event time wins."""
+        return cls(f"{base}/ledger", f"{base}/dead_letters", f"{base}/checkpoint", tuple(keys))
+
+    @property
+    def version(self) -> str | None:
+        return None if "Timestamp" in self.keys else "Timestamp"
 
 
 def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = True, snapshot_every: int = 100):
@@ -51,7 +58,7 @@ def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = Tr
         finally:
             judged.unpersist()
         if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
-            snapshot(batch.sparkSession, paths.ledger, LEDGER_SCHEMA, LEDGER_KEYS)
+            snapshot(batch.sparkSession, paths.ledger, LEDGER_SCHEMA, list(paths.keys), paths.version)
 
     writer = unique.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -60,7 +67,9 @@ def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = Tr
 
 def read_ledger(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
     """The ledger as of the last completed batch: one row per (FileName, Timestamp)."""
-    return read_upserts(spark, paths.ledger, LEDGER_SCHEMA, LEDGER_KEYS).select("FileName", "Timestamp", "Status")
+    return read_upserts(spark, paths.ledger, LEDGER_SCHEMA, list(paths.keys), paths.version).select(
+        "FileName", "Timestamp", "Status"
+    )
 
 
 def read_dead_letters(spark: SparkSession, paths: LedgerPaths) -> DataFrame:

@@ -49,27 +49,31 @@ def latest_snapshot(spark: SparkSession, root: str) -> int | None:
     return None if top is None else int(top)
 
 
-def _resolve(data: DataFrame, keys: list[str]) -> DataFrame:
+def _resolve(data: DataFrame, keys: list[str], version: str | None = None) -> DataFrame:
     values = [c for c in data.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
+    order = F.struct(F.col(version), F.col("batch")) if version else F.col("batch")
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), order)
     return data.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def read_upserts(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """The sink's current rows: per key, the row written by the latest batch.
+def read_upserts(
+    spark: SparkSession, root: str, schema: str, keys: list[str], version: str | None = None
+) -> DataFrame:
+    """The sink's current rows: per key, the row with the largest ``version``, then of the latest batch.
 
-    ``max_by`` is a partial aggregate, so a key written by many batches is
-    combined map-side before the shuffle.
+    Without ``version`` the latest batch wins.  ``max_by`` is a partial
+    aggregate, so a key written by many batches is combined map-side before
+    the shuffle.
     """
     data = read_batches(spark, root, schema)
     upto = latest_snapshot(spark, root)
     if upto is not None:
         snap = spark.read.parquet(f"{root.rstrip('/')}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("bigint"))
         data = snap.unionByName(data.where(F.col("batch") > upto))
-    return _resolve(data, keys)
+    return _resolve(data, keys, version)
 
 
-def snapshot(spark: SparkSession, root: str, schema: str, keys: list[str]) -> int | None:
+def snapshot(spark: SparkSession, root: str, schema: str, keys: list[str], version: str | None = None) -> int | None:
     """Write the resolved rows of all batches so far as a snapshot; returns the last batch it covers."""
     batches = read_batches(spark, root, schema)
     top = batches.agg(F.max("batch")).first()[0]
@@ -83,5 +87,5 @@ def snapshot(spark: SparkSession, root: str, schema: str, keys: list[str]) -> in
         data = snap.withColumn("batch", F.lit(previous).cast("bigint")).unionByName(
             data.where(F.col("batch") > previous)
         )
-    _resolve(data, keys).write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
+    _resolve(data, keys, version).write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
     return upto

@@ -128,3 +128,21 @@ def test_snapshot_then_newer_batches(spark, scratch):
     assert got == {"a": 2, "b": 9, "c": 3}
     assert snapshot(spark, scratch, schema, ["k"]) == 3
     assert {r.k: r.v for r in read_upserts(spark, scratch, schema, ["k"]).collect()} == got
+
+
+def test_all_records_are_judged_when_asked(spark):
+    rows = [("m12", MESSAGES[-1][1]), ("m9", MESSAGES[8][1])]
+    judged = arrivals.judge(frame(spark, rows), all_records=True)
+    got = sorted((r.message_id, r.raw_key, r.reason) for r in judged.collect())
+    assert got == [("m12", "misc/q", "disallowed_prefix"), ("m12", "weather/y/z", None), ("m9", None, "malformed_body")]
+
+
+def test_ledger_keyed_by_file_name_keeps_the_latest_event(spark, scratch):
+    from airledger.streaming.sinks import write_batch
+
+    late = [("n1", note("weather/x/a.csv", "2022-04-02T10:00:00.000Z"))]
+    early = [("n2", note("weather/y/a.csv", "2022-04-01T10:00:00.5Z"))]
+    paths = streaming.LedgerPaths.under(scratch, keys=("FileName",))
+    write_batch(arrivals.ledger_rows(arrivals.judge(frame(spark, late))), 0, paths.ledger)
+    write_batch(arrivals.ledger_rows(arrivals.judge(frame(spark, early))), 1, paths.ledger)
+    assert ledger_of(spark, paths) == {("a.csv", "2022-04-02T10:00:00", 0)}
