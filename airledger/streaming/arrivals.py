@@ -41,17 +41,25 @@ class LedgerPaths:
         return None if "Timestamp" in self.keys else "Timestamp"
 
 
-def run_ledger(messages: DataFrame, paths: LedgerPaths, available_now: bool = True, snapshot_every: int = 100):
+def run_ledger(
+    messages: DataFrame,
+    paths: LedgerPaths,
+    available_now: bool = True,
+    snapshot_every: int = 100,
+    all_records: bool = False,
+):
     """Start the ledger stream over ``messages`` (message_id, body, sent_at).
 
     With ``available_now`` the query processes what is there and stops;
     otherwise it runs until stopped.  Every ``snapshot_every`` batches the
-    ledger is snapshotted so that reads stay short.  Returns the streaming query.
+    ledger is snapshotted so that reads stay short.  ``all_records`` judges
+    every inner record of a body instead of the first.  Returns the streaming
+    query.
     """
     unique = messages.dropDuplicates(["message_id"])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = arrivals.judge(batch).persist()
+        judged = arrivals.judge(batch, all_records=all_records).persist()
         try:
             write_batch(arrivals.ledger_rows(judged).dropDuplicates(LEDGER_KEYS), batch_id, paths.ledger)
             write_batch(arrivals.dead_letters(judged), batch_id, paths.dead_letters)
