@@ -48,45 +48,55 @@ def expire(items: DataFrame, as_of: int) -> DataFrame:
 
 
 class ItemStore:
-    """The item table as versioned Parquet folders below ``root``.
-
-    A merge writes the new table to ``v=<n+1>`` and then records ``n+1`` in
-    ``versions``; readers take the newest recorded version.  The folder being
-    read is never overwritten, and an interrupted merge leaves an unrecorded
-    folder that no reader sees.
+    """The item table as append-only batches of puts below ``root``, resolved on read.
+
+    A merge appends its puts as one batch folder, so writing costs the size
+    of the batch, not of the table, and the folder being read is never
+    rewritten.  Reading keeps, per key, the put with the latest ``put_at``,
+    then the larger ``put_id``, whatever batch it came in, so replays and
+    reordering change nothing.  Every ``snapshot_every`` merges the resolved
+    table is written as a snapshot and reads start from the latest one.
+    Replacing the table (as expiry does) writes a snapshot of the new items.
     """
 
-    def __init__(self, spark, root: str):
+    SCHEMA = "ID bigint, Height string, ttl bigint, label string, put_at timestamp, put_id bigint"
+
+    def __init__(self, spark, root: str, snapshot_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _versions(self):
-        try:
-            return self.spark.read.parquet(f"{self.root}/versions")
-        except Exception:
-            return None
+        self.snapshot_every = snapshot_every
 
     def version(self) -> int:
-        v = self._versions()
-        if v is None:
-            return 0
-        top = v.agg(F.max("version")).first()[0]
-        return int(top or 0)
+        """Number of the last batch written, 0 for an empty table."""
+        from airledger.streaming.sinks import last_batch
+
+        top = last_batch(self.spark, self.root, self.SCHEMA)
+        return 0 if top is None else top
 
     def current(self) -> DataFrame:
-        n = self.version()
-        if n == 0:
-            return self.spark.createDataFrame(
-                [], "ID bigint, Height string, ttl bigint, label string, put_at timestamp, put_id bigint"
-            )
-        return self.spark.read.parquet(f"{self.root}/v={n}").select(*ITEM_COLUMNS)
+        from airledger.streaming.sinks import read_upserts
+
+        rows = read_upserts(self.spark, self.root, self.SCHEMA, list(KEYS), ["put_at", "put_id"])
+        return rows.select(*ITEM_COLUMNS)
+
+    def merge(self, puts: DataFrame) -> int:
+        """Append ``puts`` as a new batch; returns its number."""
+        from airledger.streaming.sinks import snapshot, write_batch
 
-    def replace(self, items: DataFrame) -> int:
         n = self.version() + 1
-        items.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/v={n}")
-        self.spark.createDataFrame([(n,)], "version bigint").write.mode("append").parquet(f"{self.root}/versions")
+        write_batch(puts.select(*ITEM_COLUMNS), n, self.root)
+        if self.snapshot_every and n % self.snapshot_every == 0:
+            snapshot(self.spark, self.root, self.SCHEMA, list(KEYS), ["put_at", "put_id"])
         return n
 
-    def merge(self, puts: DataFrame) -> int:
-        """Apply ``puts`` on top of the current items as a new version."""
-        return self.replace(apply_puts(puts, self.current()))
+    def replace(self, items: DataFrame) -> int:
+        """Make ``items`` the whole table: a snapshot as of a new, empty batch."""
+        from airledger.session import ensure_checkpoint_dir
+        from airledger.streaming.sinks import write_batch, write_snapshot
+
+        n = self.version() + 1
+        ensure_checkpoint_dir(self.spark)
+        kept = items.select(*ITEM_COLUMNS).checkpoint(eager=True)
+        write_batch(kept.limit(0), n, self.root)
+        write_snapshot(kept, self.root, n)
+        return n

@@ -49,15 +49,16 @@ def latest_snapshot(spark: SparkSession, root: str) -> int | None:
     return None if top is None else int(top)
 
 
-def _resolve(data: DataFrame, keys: list[str], version: str | None = None) -> DataFrame:
+def _resolve(data: DataFrame, keys: list[str], version: str | list[str] | None = None) -> DataFrame:
     values = [c for c in data.columns if c not in keys and c != "batch"]
-    order = F.struct(F.col(version), F.col("batch")) if version else F.col("batch")
+    versions = [version] if isinstance(version, str) else list(version or [])
+    order = F.struct(*[F.col(v) for v in versions], F.col("batch")) if versions else F.col("batch")
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), order)
     return data.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def read_upserts(
-    spark: SparkSession, root: str, schema: str, keys: list[str], version: str | None = None
+    spark: SparkSession, root: str, schema: str, keys: list[str], version: str | list[str] | None = None
 ) -> DataFrame:
     """The sink's current rows: per key, the row with the largest ``version``, then of the latest batch.
 
@@ -73,7 +74,19 @@ def read_upserts(
     return _resolve(data, keys, version)
 
 
-def snapshot(spark: SparkSession, root: str, schema: str, keys: list[str], version: str | None = None) -> int | None:
+def last_batch(spark: SparkSession, root: str, schema: str) -> int | None:
+    top = read_batches(spark, root, schema).agg(F.max("batch")).first()[0]
+    return None if top is None else int(top)
+
+
+def write_snapshot(df: DataFrame, root: str, upto: int) -> None:
+    """Make ``df`` the sink's rows as of batch ``upto``; batches up to it are no longer read."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
+
+
+def snapshot(
+    spark: SparkSession, root: str, schema: str, keys: list[str], version: str | list[str] | None = None
+) -> int | None:
     """Write the resolved rows of all batches so far as a snapshot; returns the last batch it covers."""
     batches = read_batches(spark, root, schema)
     top = batches.agg(F.max("batch")).first()[0]
