@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import arrivals
 from airledger.plans.common import tables
-from airledger.plans import duckdb_expressions as D
 
 
 _DECODED = """

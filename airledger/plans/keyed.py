@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.operators import keyed
 from airledger.plans.common import tables
 from airledger.session import work_path
-from airledger.plans import duckdb_expressions as D
 
 
 _ITEMS = """
