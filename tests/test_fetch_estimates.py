@@ -33,3 +33,15 @@ def test_each_date_is_requested_once_and_stored(spark, scratch):
     assert answers.count() == 4
     got = {r.estimate_date.day: r.estimated_no_people for r in estimate_table(answers).collect()}
     assert got == {1: 1, 3: 3, 4: 4}
+
+
+def test_http_transport_gives_up_after_bounded_retries():
+    import time
+
+    from airledger.sources.estimates import http_transport
+
+    # Nothing listens on this port: every attempt is refused at once.
+    get = http_transport("http://127.0.0.1:9/estimates", token="made-up-token", timeout=1.0, retries=2)
+    start = time.monotonic()
+    assert get(dt.date(2022, 4, 1)) == (0, None)
+    assert time.monotonic() - start < 10
