@@ -9,4 +9,12 @@ and Structured Streaming; Python runs on executors only for file and network
 I/O.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run on executors travel with their code, so the package has to be
+# installed only where the driver runs.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
