@@ -27,13 +27,13 @@ FEATURES = 9
 def line_features(line: str, seen: set[str]) -> list[float]:
     """What a line with words looks like; ``seen`` holds the earlier lines of its text."""
     words = line.split() or [line]
-    n, letters = len(words), max(1, sum(map(str.isalpha, line)) if len(line) < 64 else len(line) - line.count(" "))
+    n = len(words)
     symbols = sum(map(line.count, SYMBOLS))
     return [
         1.0,
         min(symbols / n, 1.0),
         min(line.count("!!") / n, 1.0),
-        float(line.upper() == line and letters > 3),
+        float(line.isupper() and len(line) > 3),
         1.0 - len(set(words)) / n if n > 3 else 0.0,
         float(n < 4),
         float(line.rstrip()[-1:] in (".", "!", "?", ":")),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.llm import mixing, simhash, toxicity
+from airledger.llm import mixing, personal_data, pieces, simhash, toxicity
 from airledger.llm.storage import documents, stored
 
 
@@ -22,15 +22,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.without_near_duplicates(docs)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by its kind."""
+    return personal_data.mask_personal_data(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
     return mixing.mix_documents(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document of the mixture."""
+    return pieces.encode_documents(docs, pieces.read_model())
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
+    ("personal_data", mask_personal_data),
     ("mixing", mix_sources),
+    ("encoding", encode),
 ]
 
 
