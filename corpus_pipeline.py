@@ -7,6 +7,7 @@ last one returns their encoding.  Every stage's result is written before the nex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.llm import mixing, personal_data, pieces, simhash, toxicity
 from airledger.llm.storage import documents, stored
@@ -24,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return personal_data.mask_personal_data(docs)
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
