@@ -27,7 +27,7 @@ SPACE = "▁"
 LITERAL = "\udc81"
 NEVER = -math.inf
 # Words whose pieces a task remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def read_model(path: str | None = None) -> bytes:

@@ -113,17 +113,22 @@ def later_windows(texts: list[list[bytes]], windows: np.ndarray, order: np.ndarr
     inside = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = begin[text] + inside
     index = FmIndex(symbols, width)
+    later = np.zeros(len(start), bool)
+    # A window whose search is down to one place occurs nowhere else.
+    left = np.arange(len(start))
     low, high = np.zeros(len(start), np.int64), np.full(len(start), len(symbols), np.int64)
     for i in range(width - 1, -1, -1):
-        low, high = index.extend(symbols[start + i], low, high)
+        low, high = index.extend(symbols[start[left] + i], low, high)
+        several = high - low > 1
+        left, low, high = left[several], low[several], high[several]
+    if not len(left):
+        return np.split(later, np.cumsum(windows)[:-1])
     # Windows with the same interval are equal: the earliest of each stays.
-    sequence = np.lexsort((order[text, 2] + inside, order[text, 1], order[text, 0], low))
+    place = np.stack([order[text[left], 0], order[text[left], 1], order[text[left], 2] + inside[left]], 1)
+    sequence = np.lexsort((place[:, 2], place[:, 1], place[:, 0], low))
     leads = np.concatenate([[True], low[sequence][1:] != low[sequence][:-1]])
     lead = sequence[np.maximum.accumulate(np.where(leads, np.arange(len(sequence)), 0))]
-    later = np.zeros(len(start), bool)
-    place = np.stack([order[text, 0], order[text, 1], order[text, 2] + inside], 1)
-    later[sequence] = (high - low)[sequence] > 1
-    later[sequence] &= (place[sequence] != place[lead]).any(1)
+    later[left[sequence]] = (place[sequence] != place[lead]).any(1)
     return np.split(later, np.cumsum(windows)[:-1])
 
 

@@ -152,7 +152,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Every row with its fingerprint and the smallest id reachable over links of at most ``budget`` differing bits.
 
-    Returns ``id``, ``text_key``, ``fp`` and ``component``.  Texts without words (null ones too)
+    Returns ``id``, ``text_key``, ``fp``, ``root`` (the lowest fingerprint of the component) and ``component``.  Texts without words (null ones too)
     have fingerprint 0 and are linked like any other.  Null ids keep their rows; a component of
     null ids only has a null ``component``.  Repeated rows stay.
     """
@@ -163,15 +163,15 @@ def near_duplicates(
         nodes["fp"], "id", F.coalesce("root", nodes["fp"]).alias("root")
     )
     lowest = placed.groupBy("root").agg(F.min("id").alias("component"))
-    of_print = placed.join(lowest, "root").select("fp", "component")
-    return prints.join(of_print, "fp").select("id", "text_key", "fp", "component")
+    of_print = placed.join(lowest, "root").select("fp", "root", "component")
+    return prints.join(of_print, "fp").select("id", "text_key", "fp", "root", "component")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One whole row of each group of near-duplicates: that of the smallest id, then of the smallest text key."""
     marked = near_duplicates(docs, id_col, text_col, **options)
     chosen = (
-        marked.groupBy("component")
+        marked.groupBy("root")
         .agg(F.min(F.struct("id", "text_key")).alias("first"))
         .select(F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"))
     )

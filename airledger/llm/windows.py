@@ -198,4 +198,6 @@ def judged_stretches(docs: DataFrame, found: DataFrame, judge, name: str) -> Dat
     text = with_bytes(met, docs).repartition("run").sortWithinPartitions("run", "content")
     cuts = text.mapInArrow(judge, "run long, content long, cuts array<struct<from:int,to:int>>")
     place = F.struct("first.id", "first.text_key", "first.start").alias("place")
-    return stored(cuts, f"{name}-cuts").join(met.select("run", "content", "copies", place), ["run", "content"])
+    judged = stored(cuts, f"{name}-cuts").join(met.select("run", "content", "copies", place), ["run", "content"])
+    # Stored, so that the join with all stretches reads plain shuffles, whose heavy keys Spark can split.
+    return stored(judged, f"{name}-judged")
