@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import keys as K
 from airledger.functions import time as T
+from airledger.functions.json import json_object
 from airledger.schemas import LEDGER_DATASETS, NOTIFICATION_BODY
 
 
@@ -20,7 +21,7 @@ def parse_notifications(messages: DataFrame, all_records: bool = False) -> DataF
     With ``all_records`` every inner record gives its own row instead, and a
     body without records still gives one row.
     """
-    body = F.from_json("body", NOTIFICATION_BODY)
+    body = json_object("body", NOTIFICATION_BODY)
     parsed = messages.withColumn("_b", body).withColumn(
         "has_records", F.coalesce(F.size(F.col("_b.Records")) > 0, F.lit(False))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.json import json_object
 from airledger.schemas import ESTIMATE_BODY
 
 
@@ -23,7 +24,7 @@ def estimate_entries(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.where(F.col("status") == 200).select(
         F.col("request_date").alias("estimate_date"),
-        F.from_json("body", ESTIMATE_BODY).alias("b"),
+        json_object("body", ESTIMATE_BODY).alias("b"),
     )
     return (
         parsed.select("estimate_date", F.posexplode("b.info").alias("pos", "e"))

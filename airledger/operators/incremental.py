@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.sources.storage import path_exists
 from airledger.operators.load import typed_readings
 from airledger.session import ensure_checkpoint_dir
 
@@ -35,17 +36,9 @@ LINE_COLUMNS = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def committed_runs(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target}/commits"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "run string")
     return spark.read.parquet(path).select("run").distinct()
 
@@ -53,7 +46,7 @@ def committed_runs(spark: SparkSession, target: str) -> DataFrame:
 def loaded_keys(spark: SparkSession, target: str) -> DataFrame:
     """Keys of all committed runs."""
     path = f"{target}/keys"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "object_key string")
     return spark.read.parquet(path).join(committed_runs(spark, target), "run", "left_semi").select("object_key")
 
@@ -68,7 +61,7 @@ LINES_SCHEMA = (
 def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
     """The target's lines: those of committed runs only."""
     path = f"{target}/data"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LINES_SCHEMA)
     data = spark.read.parquet(path)
     return data.join(committed_runs(spark, target), "run", "left_semi").select(*LINE_COLUMNS)

@@ -70,7 +70,7 @@ class ItemStore:
         """Number of the last batch written, 0 for an empty table."""
         from airledger.streaming.sinks import last_batch
 
-        top = last_batch(self.spark, self.root, self.SCHEMA)
+        top = last_batch(self.spark, self.root)
         return 0 if top is None else top
 
     def current(self) -> DataFrame:

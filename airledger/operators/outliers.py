@@ -39,12 +39,12 @@ def _moments(values: DataFrame) -> DataFrame:
     return spread.select("name", "n", "mean", F.sqrt(F.greatest(F.col("var"), F.lit(0.0))).alias("std"))
 
 
-def clip_iteratively(readings: DataFrame, k: float = 3.0, max_passes: int = 100) -> DataFrame:
+def clip_iteratively(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Drop values farther than ``k`` σ from the mean, pass after pass, until a pass drops nothing.
 
-    Values kept after a pass are those inside every earlier ``[mean − kσ,
-    mean + kσ]``, which is one interval, so each device's state is just its
-    bounds.  Each pass aggregates the compact value table; the driver only
+    The values kept after a pass form one interval, so each device's state is
+    just the smallest and the largest of them.  A device stays open only while
+    it drops values, so the passes end.  Each pass aggregates the compact value table; the driver only
     counts unsettled devices between passes, and the state is checkpointed so
     that lineage stays one pass long.
     """
@@ -61,7 +61,7 @@ def clip_iteratively(readings: DataFrame, k: float = 3.0, max_passes: int = 100)
         F.lit(None).cast("double").alias("mean"),
         F.lit(None).cast("double").alias("std"),
     ).checkpoint(eager=True)
-    for _ in range(max_passes):
+    while True:
         active = state.where(~F.col("done"))
         if active.limit(1).count() == 0:
             break
@@ -72,12 +72,20 @@ def clip_iteratively(readings: DataFrame, k: float = 3.0, max_passes: int = 100)
         drops = (
             kept_vals.join(m.select("name", "mean", "std"), "name")
             .groupBy("name")
-            .agg(F.sum(F.when(far, F.col("cnt")).otherwise(0)).alias("dropped_now"))
+            .agg(
+                F.sum(F.when(far, F.col("cnt")).otherwise(0)).alias("far"),
+                F.min(F.when(~far, F.col("x"))).alias("lo_new"),
+                F.max(F.when(~far, F.col("x"))).alias("hi_new"),
+                F.min("x").alias("lowest"),
+                F.max("x").alias("highest"),
+            )
+            # The mean of equal values can miss them by a rounding error; none is an outlier.
+            .withColumn("dropped_now", F.when(F.col("lowest") == F.col("highest"), 0).otherwise(F.col("far")))
         )
         step = active.select("name", "iterations").join(m, "name").join(drops, "name").select(
             "name",
-            (F.col("mean") - F.lit(k) * F.col("std")).alias("lo_new"),
-            (F.col("mean") + F.lit(k) * F.col("std")).alias("hi_new"),
+            "lo_new",
+            "hi_new",
             (F.col("iterations") + 1).alias("iterations"),
             (F.col("dropped_now") == 0).alias("done"),
             F.col("n").alias("kept"),

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.sources.storage import path_exists
+
 ANSWER_SCHEMA = "request_date date, status bigint, body string, fetched_at timestamp"
 
 # (date) -> (HTTP status, body text or None)
@@ -51,14 +53,16 @@ def http_transport(url: str, token: str, timeout: float = 10.0, retries: int = 3
 
 
 def stored_answers(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.parquet(store).select("request_date", "status", "body", "fetched_at")
-    except Exception:
+    if not path_exists(spark, store):
         return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.parquet(store).select("request_date", "status", "body", "fetched_at")
 
 
 def fetch_estimates(spark: SparkSession, dates: DataFrame, transport: Transport, store: str, tasks: int = 8) -> DataFrame:
-    """Request every distinct date of ``dates`` (column ``date``) not yet stored; return the whole store."""
+    """Request every distinct date of ``dates`` (column ``date``) not yet stored; return the whole store.
+
+    Only real answers are stored: a date the service did not answer for is asked again next time.
+    """
     wanted = dates.select(F.col("date").alias("request_date")).where(F.col("request_date").isNotNull()).distinct()
     new = wanted.join(stored_answers(spark, store).select("request_date"), "request_date", "left_anti")
 
@@ -72,6 +76,6 @@ def fetch_estimates(spark: SparkSession, dates: DataFrame, transport: Transport,
                 out.append((day, int(status), body, pd.Timestamp.now(tz="UTC").tz_localize(None)))
             yield pd.DataFrame(out, columns=["request_date", "status", "body", "fetched_at"])
 
-    answers = new.repartition(tasks, "request_date").mapInPandas(call, ANSWER_SCHEMA)
+    answers = new.repartition(tasks, "request_date").mapInPandas(call, ANSWER_SCHEMA).where("status <> 0")
     answers.write.mode("overwrite").parquet(f"{store.rstrip('/')}/run={uuid.uuid4().hex}")
     return stored_answers(spark, store)

@@ -48,14 +48,15 @@ def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def scan_rows_as_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """CSV with no header and every field a string, quoted fields spanning lines allowed."""
+def scan_rows_as_text(spark: SparkSession, path: str, columns: int, recursive: bool = True) -> DataFrame:
+    """CSV with no header and ``columns`` text fields a row, quoted fields spanning lines allowed; other rows raise."""
     return (
-        spark.read.option("header", False)
+        spark.read.schema(string_schema(columns))
+        .option("mode", "FAILFAST")
+        .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("recursiveFileLookup", recursive)
-        .option("inferSchema", False)
         .csv(path)
     )
 

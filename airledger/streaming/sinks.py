@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.sources.storage import numbered_folders
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batches/batch={batch_id}"
@@ -25,28 +27,17 @@ def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batches of a sink with their ``batch`` number; empty when none was written."""
     path = f"{root.rstrip('/')}/batches"
-    if not _readable(spark, path):
+    if not numbered_folders(spark, path, "batch", complete=True):
         return spark.createDataFrame([], f"{schema}, batch bigint")
-    return spark.read.parquet(path)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    path = f"{root.rstrip('/')}/snapshots"
-    if not _readable(spark, path):
-        return None
-    top = spark.read.parquet(path).agg(F.max("upto")).first()[0]
-    return None if top is None else int(top)
+    """Number of the last complete snapshot; one without rows counts too."""
+    return max(numbered_folders(spark, f"{root.rstrip('/')}/snapshots", "upto", complete=True), default=None)
 
 
 def _resolve(data: DataFrame, keys: list[str], version: str | list[str] | None = None) -> DataFrame:
@@ -74,9 +65,11 @@ def read_upserts(
     return _resolve(data, keys, version)
 
 
-def last_batch(spark: SparkSession, root: str, schema: str) -> int | None:
-    top = read_batches(spark, root, schema).agg(F.max("batch")).first()[0]
-    return None if top is None else int(top)
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """Number of the last batch or snapshot, with or without rows."""
+    root = root.rstrip("/")
+    numbers = numbered_folders(spark, f"{root}/batches", "batch") + numbered_folders(spark, f"{root}/snapshots", "upto")
+    return max(numbers, default=None)
 
 
 def write_snapshot(df: DataFrame, root: str, upto: int) -> None:
@@ -89,10 +82,9 @@ def snapshot(
 ) -> int | None:
     """Write the resolved rows of all batches so far as a snapshot; returns the last batch it covers."""
     batches = read_batches(spark, root, schema)
-    top = batches.agg(F.max("batch")).first()[0]
-    if top is None:
+    upto = max(numbered_folders(spark, f"{root.rstrip('/')}/batches", "batch", complete=True), default=None)
+    if upto is None:
         return None
-    upto = int(top)
     data = batches.where(F.col("batch") <= upto)
     previous = latest_snapshot(spark, root)
     if previous is not None:

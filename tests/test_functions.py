@@ -60,3 +60,15 @@ def test_event_times(spark):
 def test_form_decode_and_file_name(spark):
     assert one_col(spark, ["a+b%2Cc%28x%29", "bad%zz", "weather/x/"], K.form_decode) == ["a b,c(x)", None, "weather/x/"]
     assert one_col(spark, ["pollution/a+b%2Cc", "weather/x/", "sensor/b"], K.file_name) == ["a+b%2Cc", "", "b"]
+
+
+def test_json_object_takes_whole_objects_only(spark):
+    from pyspark.sql.types import StructType
+
+    from airledger.functions.json import json_object
+
+    # Bodies made up for this test.
+    bodies = ['{"a": 1}', ' {"a": 1} ', "{'a': 1}", '{"a": 1} tail', '{"a": 1}, {"a": 2}', '{"a": 1', "[1]", "", None]
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = frame.select(json_object("body", StructType.fromDDL("a int")).alias("o")).collect()
+    assert [r["o"] and r["o"]["a"] for r in got] == [1, 1] + [None] * 7

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from airledger.operators import keyed
 
 T = dt.datetime(2022, 1, 1)
@@ -59,3 +61,18 @@ def test_item_store_versions(spark, scratch):
     assert as_set(store.current()) == as_set(items(spark, PUTS))
     store.replace(keyed.expire(store.current(), 6))
     assert {(r.ID, r.Height) for r in store.current().collect()} == {(1, "1.91m"), (2, "2.0m")}
+
+
+def test_item_store_after_expiry(spark, scratch):
+    store = keyed.ItemStore(spark, scratch)
+    store.merge(spark.createDataFrame(PUTS, SCHEMA))
+    store.replace(store.current().limit(0))
+    assert store.current().count() == 0
+    store.merge(spark.createDataFrame(PUTS[:1], SCHEMA))
+    assert as_set(store.current()) == as_set(items(spark, PUTS[:1]))
+    assert store.version() == 3
+
+
+def test_item_store_raises_when_storage_fails(spark):
+    with pytest.raises(Exception, match="nosuchscheme"):
+        keyed.ItemStore(spark, "nosuchscheme://bucket/items").current()

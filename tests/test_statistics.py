@@ -89,3 +89,12 @@ def test_level_shift_finds_a_drop(spark):
     got = models.level_shifts(df, "city", "v").collect()
     assert [(r.date, r.direction) for r in got] == [(dt.date(2022, 2, 10), "drop")]
 
+
+
+def test_clipping_settles_on_equal_values(spark):
+    from airledger.operators.outliers import PM100, clip_iteratively
+
+    rows = [("d", 2.5)] * 9 + [("d", 35.75)] * 1 + [("e", 0.1)] * 7
+    got = {r["name"]: r for r in clip_iteratively(spark.createDataFrame(rows, f"name string, {PM100} double"), k=2.5).collect()}
+    assert (got["d"]["kept"], got["d"]["dropped"], got["d"]["std"]) == (9, 1, 0.0)
+    assert (got["e"]["kept"], got["e"]["dropped"]) == (7, 0)
