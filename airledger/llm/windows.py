@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import byte_chunks
@@ -126,12 +126,15 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def met_stretches(found: DataFrame) -> DataFrame:
     """Distinct stretches under runs that occur more than once: ``copies``, and the place of the ``first`` one."""
-    distinct = found.groupBy("run", "content").agg(
+    # Most runs occur once and need no further shuffle.
+    often = found.groupBy("run").count().where("count > 1").select("run")
+    # The computed key makes Spark combine equal stretches before it deals them out anew,
+    # so that it may split a run with very many stretches in the join.
+    left = found.join(often, "run", "left_semi").withColumn("run", F.expr("run ^ 0L"))
+    return left.groupBy("run", "content").agg(
         F.count("*").alias("copies"),
         F.min(F.struct("id", "text_key", "start", "windows", "low", "first_byte", "bytes")).alias("first"),
     )
-    under_run = F.sum("copies").over(Window.partitionBy("run"))
-    return distinct.withColumn("met", under_run).where("met > 1").drop("met")
 
 
 def with_bytes(met: DataFrame, docs: DataFrame) -> DataFrame:
