@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.storage import documents, stored
-from airledger.llm.windows import covered, find_stretches, judged_stretches, keyed, removed_ranges, runs_of, whole_runs
+from airledger.llm.windows import covered, find_stretches, judged_stretches, keyed, removed_ranges, runs_of, shared_stretches, whole_runs
 
 # Stands beside the texts; no byte of UTF-8 has this value.
 OUTSIDE = 0xFF
@@ -105,7 +105,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null texts are empty; repeated rows are documents of their own, so each repeats the other.
     """
     docs = keyed(docs, id_col, text_col)
-    found = stored(find_stretches(docs, width, 64, _bytes_of), "repeats-stretches")
+    found = shared_stretches(stored(find_stretches(docs, width, 64, _bytes_of), "repeats-stretches"), "repeats")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ROWS_AT_ONCE):

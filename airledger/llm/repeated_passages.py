@@ -26,6 +26,7 @@ from airledger.llm.windows import (
     keyed,
     removed_ranges,
     runs_of,
+    shared_stretches,
     whole_runs,
 )
 
@@ -141,7 +142,7 @@ def without_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     words; rows that share only their id are ordered by a hash of their texts.
     """
     docs = keyed(docs, id_col, text_col)
-    found = stored(find_stretches(docs, width, 4, _words_of), "passages-stretches")
+    found = shared_stretches(stored(find_stretches(docs, width, 4, _words_of), "passages-stretches"), "passages")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ROWS_AT_ONCE):

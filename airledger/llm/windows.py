@@ -124,14 +124,19 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def met_stretches(found: DataFrame) -> DataFrame:
-    """Distinct stretches under runs that occur more than once: ``copies``, and the place of the ``first`` one."""
-    # Most runs occur once and need no further shuffle.
-    often = found.groupBy("run").count().where("count > 1").select("run")
-    # The computed key makes Spark combine equal stretches before it deals them out anew,
-    # so that it may split a run with very many stretches in the join.
-    left = found.join(often, "run", "left_semi").withColumn("run", F.expr("run ^ 0L"))
-    return left.groupBy("run", "content").agg(
+def shared_stretches(found: DataFrame, name: str) -> DataFrame:
+    """The stretches whose run occurs more than once; no other stretch has an equal window.
+
+    Later steps shuffle these few only.  The runs are stored and joined by sorting, so that the join
+    reads plain shuffles, whose heavy keys Spark can split.
+    """
+    often = stored(found.groupBy("run").count().where("count > 1").select("run"), f"{name}-runs")
+    return stored(found.join(often.hint("merge"), "run", "left_semi"), f"{name}-shared")
+
+
+def met_stretches(shared: DataFrame) -> DataFrame:
+    """Distinct stretches: ``copies``, and the place of the ``first`` one."""
+    return shared.groupBy("run", "content").agg(
         F.count("*").alias("copies"),
         F.min(F.struct("id", "text_key", "start", "windows", "low", "first_byte", "bytes")).alias("first"),
     )
