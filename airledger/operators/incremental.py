@@ -16,7 +16,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.sources.storage import path_exists
 from airledger.operators.load import typed_readings
@@ -67,6 +66,11 @@ def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
     return data.join(committed_runs(spark, target), "run", "left_semi").select(*LINE_COLUMNS)
 
 
+def commit(spark: SparkSession, target: str, run: str) -> None:
+    """Make a run's folders visible to readers."""
+    spark.createDataFrame([(run,)], "run_id string").write.mode("overwrite").parquet(f"{target}/commits/run={run}")
+
+
 def load_new_files(spark: SparkSession, listing: DataFrame, readings: DataFrame, target: str) -> str | None:
     """Load the lines of listed files not loaded before; returns the run id, or None when nothing is new."""
     new = listing.select("object_key").distinct().join(loaded_keys(spark, target), "object_key", "left_anti")
@@ -79,7 +83,5 @@ def load_new_files(spark: SparkSession, listing: DataFrame, readings: DataFrame,
     typed = typed_readings(lines.select(*LINE_COLUMNS), "pollution", keep=("object_key",))
     typed.write.mode("overwrite").parquet(f"{target}/data/run={run}")
     new.write.mode("overwrite").parquet(f"{target}/keys/run={run}")
-    spark.createDataFrame([(run,)], "r string").select(F.col("r").alias("run_id")).write.mode("overwrite").parquet(
-        f"{target}/commits/run={run}"
-    )
+    commit(spark, target, run)
     return run

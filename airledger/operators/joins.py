@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join ships whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+from airledger.session import work_path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking that it is small.
+def stored_side(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, stored below the checkpoint root and read back.
 
-    Lookup sides such as the estimate table are bounded by calendar days and
-    cities, but a count proves it before every executor receives a copy.
-    Above the bound the planner keeps its shuffle join.
+    The planner then knows the table's bytes: it ships the table whole to the
+    executors only below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
+    both sides above it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import stored_side
 from airledger.session import ensure_checkpoint_dir
 
 PM100 = "measurement_pm100Atmo"
@@ -130,7 +130,7 @@ def mad_flags(readings: DataFrame, k: float = 5.0) -> DataFrame:
     )
     lines = readings.where(F.col("name").isNotNull() & F.col(PM100).isNotNull())
     return (
-        lines.join(broadcast_if_small(mad), "name")
+        lines.join(stored_side(mad, "device-medians"), "name")
         .where(F.abs(F.col(PM100) - F.col("median")) > F.lit(k) * F.col("mad"))
         .select("object_key", "name", "time_nano", F.col(PM100).alias("pm100"), "median", "mad")
     )

@@ -21,6 +21,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_disk_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB, on disk, unless the session names a state store itself."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

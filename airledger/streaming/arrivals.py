@@ -1,8 +1,8 @@
 """The arrival ledger: file-arrival notifications consumed as a stream.
 
-Each delivery is de-duplicated by message id in streaming state, judged once,
-and either upserted into the ledger keyed by (FileName, Timestamp) or written
-to dead letters with its reason.  Both outputs are micro-batch folders, so
+Each delivery is judged and either upserted into the ledger keyed by (FileName, Timestamp) or written
+to dead letters with its reason, which are told apart by message id on read.
+Repeated deliveries so need no streaming state.  Both outputs are micro-batch folders, so
 restarts and replays change nothing; late messages are kept however late.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airledger.functions import keys as K
 from airledger.functions import time as T
 from airledger.operators import arrivals
+from airledger.session import use_disk_state
 from airledger.streaming.sinks import read_batches, read_upserts, snapshot, write_batch
 
 LEDGER_KEYS = ["FileName", "Timestamp"]
@@ -56,10 +57,8 @@ def run_ledger(
     every inner record of a body instead of the first.  Returns the streaming
     query.
     """
-    unique = messages.dropDuplicates(["message_id"])
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = arrivals.judge(batch, all_records=all_records).persist()
+        judged = arrivals.judge(batch.dropDuplicates(["message_id"]), all_records=all_records).persist()
         try:
             write_batch(arrivals.ledger_rows(judged).dropDuplicates(LEDGER_KEYS), batch_id, paths.ledger)
             write_batch(arrivals.dead_letters(judged), batch_id, paths.dead_letters)
@@ -68,7 +67,7 @@ def run_ledger(
         if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
             snapshot(batch.sparkSession, paths.ledger, LEDGER_SCHEMA, list(paths.keys), paths.version)
 
-    writer = unique.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
+    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -81,13 +80,13 @@ def read_ledger(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
 
 
 def read_dead_letters(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
-    return read_batches(spark, paths.dead_letters, DEAD_LETTER_SCHEMA).select(
-        "message_id", "reason", "body", "sent_at"
-    )
+    letters = read_batches(spark, paths.dead_letters, DEAD_LETTER_SCHEMA)
+    return letters.dropDuplicates(["message_id", "reason"]).select("message_id", "reason", "body", "sent_at")
 
 
 def accepted_events(messages: DataFrame) -> DataFrame:
     """Accepted, de-duplicated messages with their dataset and event time (stream or batch)."""
+    use_disk_state(messages.sparkSession)
     judged = arrivals.judge(messages.dropDuplicates(["message_id"]))
     return judged.where(F.col("reason").isNull()).select(
         "message_id",
@@ -123,6 +122,7 @@ def read_hourly_arrivals(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_message_dedup(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Pass each message id downstream once, across micro-batches and restarts, to a Parquet sink."""
+    use_disk_state(messages.sparkSession)
     writer = (
         messages.dropDuplicates(["message_id"])
         .select("message_id", "body", "sent_at")

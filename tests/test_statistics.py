@@ -89,6 +89,23 @@ def test_level_shift_finds_a_drop(spark):
     got = models.level_shifts(df, "city", "v").collect()
     assert [(r.date, r.direction) for r in got] == [(dt.date(2022, 2, 10), "drop")]
 
+def test_level_shift_dates_a_step_without_noise(spark):
+    import datetime as dt
+
+    rows = [("k", dt.date(2022, 1, 1) + dt.timedelta(days=i), 40.1 if i < 30 else 15.3) for i in range(70)]
+    got = models.level_shifts(spark.createDataFrame(rows, "city string, date date, v double"), "city", "v").collect()
+    assert [(r.date, r.direction) for r in got] == [(dt.date(2022, 1, 31), "drop")]
+
+
+def test_forecast_covers_a_series_that_ended_long_ago(spark):
+    import datetime as dt
+
+    day = dt.date(2022, 1, 1)
+    rows = [("old", day + dt.timedelta(days=i), 5) for i in range(20)]
+    rows += [("new", day + dt.timedelta(days=i), 7) for i in range(150)]
+    df = spark.createDataFrame(rows, "city string, date date, v long")
+    got = models.seasonal_trend_forecast(df, "city", "v", horizon=3).collect()
+    assert sorted((r.city, r.horizon, round(r.forecast, 6)) for r in got) == [(c, h, v) for c, v in (("new", 7), ("old", 5)) for h in (1, 2, 3)]
 
 
 def test_clipping_settles_on_equal_values(spark):
