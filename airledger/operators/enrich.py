@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import keys as K
 from airledger.operators.estimates import city_estimates
+from airledger.operators.joins import stored_side
 
 ENRICHED_SUFFIX = "_enriched"
 
@@ -32,7 +33,7 @@ def enrich_with_city(readings: DataFrame, estimates: DataFrame, city: str) -> Da
     without an estimate give no rows.
     """
     columns = readings.columns
-    lookup = city_estimates(estimates, city)
+    lookup = stored_side(city_estimates(estimates, city), "city-estimates")
     return (
         enrichable(readings)
         .join(lookup, "folder_date", "inner")
@@ -42,10 +43,13 @@ def enrich_with_city(readings: DataFrame, estimates: DataFrame, city: str) -> Da
 
 def folder_city_lines(readings: DataFrame, estimates: DataFrame) -> DataFrame:
     """Lines joined to their own folder city's estimate, keeping ``folder_date``, ``city`` and ``country``."""
-    lookup = estimates.select(
-        F.col("estimate_date").alias("folder_date"),
-        "city_key",
-        F.col("estimated_no_people").alias("tourist_estimation"),
+    lookup = stored_side(
+        estimates.select(
+            F.col("estimate_date").alias("folder_date"),
+            "city_key",
+            F.col("estimated_no_people").alias("tourist_estimation"),
+        ),
+        "estimates",
     )
     lines = K.with_key_fields(
         readings.where(~F.col("object_key").endswith(ENRICHED_SUFFIX)),
