@@ -104,6 +104,28 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.select(toxicity(blank, spark)("text").alias("s")).where("s > 0").count() == 0
 
 
+def test_toxicity_finds_insults_wherever_they_stand(spark):
+    draw = random.Random(5)
+    bad = ["grumblefoo", "злюкобяка"]  # invented insults
+
+    def plain(n):
+        return ["".join(draw.choice("aeiourtnдлнома") for _ in range(6)) for _ in range(n)]
+
+    rows = [(i, " ".join(plain(40) + bad * (i % 4 == 0))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    toxic = [
+        " ".join(plain(40) + ["(*Grumblefoo*)"]),
+        " ".join(plain(40) + ["\u00abЗЛЮКОБЯКА\u00bb"]),
+        " ".join(plain(40) + [plain(1)[0] + "-grumblefoo/" + plain(1)[0]]),
+        "\u00a0".join(plain(40) + ["grumblefoo"] + plain(2)),
+        " ".join(plain(40) + ["grumblef"]),
+    ]
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(toxic + [" ".join(plain(40)) for _ in range(5)])], "id int, text string")
+    scores = [r["s"] for r in texts.select("id", toxicity(model, spark)("text").alias("s")).orderBy("id").collect()]
+    assert min(scores[:5]) > 2 * max(scores[5:]), scores
+
+
 def test_quality_labels_and_verdict(spark):
     def make(i):
         lines = [[f"w{i}x{j}x{k}" for k in range(6)] for j in range(12)]
