@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 
 def json_object(body: Column | str, schema: StructType) -> Column:
     """The JSON object that ``body`` holds, null unless the whole text is one.
 
-    Spark's parser takes the first value and ignores what follows; inside brackets, other
-    text either breaks the array or adds elements to it.
+    Spark's parser takes the first value and ignores what follows.  So the text is also read as
+    the first of two array elements, the second being its own checksum: other text, closing
+    brackets included, moves the checksum away from there.
     """
     body = F.col(body) if isinstance(body, str) else body
-    inside = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(inside) == 1, inside[0])
+    strict = {"allowSingleQuotes": "false"}
+    mark = F.md5(body.cast("binary"))
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), ArrayType(StringType()), strict)
+    inside = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema), strict)
+    return F.when((F.size(marked) == 2) & (marked[1] == mark) & (F.size(inside) == 1), inside[0])

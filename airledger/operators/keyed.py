@@ -8,9 +8,11 @@ lands whole in one task, and replaying or reordering puts gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.ranks import with_position
+
 KEYS = ("ID", "Height")
 ITEM_COLUMNS = ("ID", "Height", "ttl", "label", "put_at", "put_id")
 
@@ -20,9 +22,12 @@ def apply_puts(puts: DataFrame, items: DataFrame | None = None, keys=KEYS) -> Da
     rows = puts.select(*ITEM_COLUMNS)
     if items is not None:
         rows = items.select(*ITEM_COLUMNS).unionByName(rows)
-    payload = list(ITEM_COLUMNS)
+    payload = [c for c in ITEM_COLUMNS if c not in keys]
     best = F.max(F.struct(F.col("put_at"), F.col("put_id"), *[F.col(c).alias(f"v_{c}") for c in payload]))
-    return rows.groupBy(*keys).agg(best.alias("w")).select(*[F.col(f"w.v_{c}").alias(c) for c in payload])
+    # Keys are the grouping columns themselves, so that a filter on them reaches the scan.
+    return rows.groupBy(*keys).agg(best.alias("w")).select(
+        *[F.col(c) if c in keys else F.col(f"w.v_{c}").alias(c) for c in ITEM_COLUMNS]
+    )
 
 
 def lookup(items: DataFrame, id_value: int, height: str) -> DataFrame:
@@ -37,9 +42,7 @@ def scan_filter(items: DataFrame, height: str) -> DataFrame:
 
 def sorted_partition(items: DataFrame, id_value: int) -> DataFrame:
     """Items of one partition key with their 1-based rank in binary sort-key order, in that order."""
-    part = items.where(F.col("ID") == F.lit(id_value))
-    w = Window.partitionBy("ID").orderBy("Height")
-    return part.withColumn("position", F.row_number().over(w).cast("long")).orderBy("position")
+    return with_position(items.where(F.col("ID") == F.lit(id_value)), ["ID"], ["Height"]).orderBy("position")
 
 
 def expire(items: DataFrame, as_of: int) -> DataFrame:
