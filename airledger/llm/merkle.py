@@ -104,7 +104,8 @@ def manifest(records: DataFrame, group: str, order: str, digest: str) -> DataFra
     leaves = with_position(slim.join(groups, F.col("_group").eqNullSafe(F.col("_of"))).drop("_of", "_group"), ["tree"], ["_order", "_digest"], "place")
     inner = stored(_grow(leaves.select("tree", (F.col("place") - 1).alias("place"), F.col("_digest").alias("digest"), F.col("_item").alias("item"))), "manifest-groups")
     subroots = inner.groupBy("tree").agg(F.first("root").alias("digest"))
-    outer = _grow(subroots.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), "digest", F.col("tree").alias("item")))
+    tops = subroots.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), "digest", F.col("tree").alias("item"))
+    outer = _grow(stored(tops, "manifest-subroots"))
     whole = outer.select(F.col("item").alias("tree"), F.col("root").alias("_root"), F.col("path").alias("_path"))
     return inner.join(whole, "tree").select(
         "item.*", F.col("root").alias("subroot"), F.col("_root").alias("root"), F.concat("path", "_path").alias("path")
