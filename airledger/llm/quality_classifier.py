@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from airledger.llm.storage import documents, stored
 from airledger.sources.tables import read_table
 
 MARKS = "#*$%&|<>=~^_\\{}[]"
-LOOKS = 10
+LOOKS = 11
 
 
 def look(line: str) -> tuple[float, ...]:
@@ -32,6 +33,7 @@ def look(line: str) -> tuple[float, ...]:
         min(line.count("!") / n, 1.0),
         float(line.isupper()),
         1.0 - len(set(words)) / n if words else 0.0,
+        sum(map(eq, words, words[1:])) / n,
         float(n < 4),
         float(line.rstrip()[-1:] in (".", "!", "?", ":", '"')),
         min(sum(map(line.count, "0123456789")) / len(line), 1.0),
