@@ -48,23 +48,6 @@ def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def scan_rows_as_text(spark: SparkSession, path: str, columns: int, recursive: bool = True) -> DataFrame:
-    """CSV with no header and ``columns`` text fields a row, quoted fields spanning lines allowed; other rows raise."""
-    return (
-        spark.read.schema(string_schema(columns))
-        .option("mode", "FAILFAST")
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("recursiveFileLookup", recursive)
-        .csv(path)
-    )
-
-
-def string_schema(n: int) -> StructType:
-    return StructType([StructField(f"_c{i}", StringType()) for i in range(n)])
-
-
 def scan_tolerant(spark: SparkSession, dataset: str, root: str) -> DataFrame:
     """Readings files below ``root`` as text under the dataset's column names, whole bad files skipped.
 

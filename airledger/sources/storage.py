@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
+def file_system(root: str):
+    """The store that holds ``root``, for tasks that read and write files themselves, and the path of ``root`` in it."""
+    import pyarrow.fs as pafs
+
+    # Hadoop's name for the same store.
+    root = root.replace("s3a://", "s3://", 1)
+    return pafs.FileSystem.from_uri(root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root))
+
+
 def _at(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
