@@ -59,6 +59,38 @@ SELECT s.name, s.lines, s.first_seen, s.last_seen, p.location_latitude, p.locati
 FROM s LEFT JOIN p ON p.name = s.name LEFT JOIN l ON l.name = s.name
 """
 
+# DuckDB over the same tables: every sensor compared with every station, the nearest kept.
+SENSOR_NEAREST_STATION_SQL = """
+WITH lines AS (
+  SELECT 's' AS kind, name, time_nano, location_latitude AS lat, location_longitude AS lon,
+         nullif(nullif(pms7003Measurement_pm100Atmo, 0), 65535)::DOUBLE AS v FROM sensor_readings
+  UNION ALL
+  SELECT 'p', name, time_nano, location_latitude, location_longitude,
+         nullif(nullif(measurement_pm100Atmo, -1), 9999) FROM pollution_readings
+),
+places AS (
+  SELECT kind, name, lat, lon FROM lines WHERE name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  GROUP BY kind, name, lat, lon QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY count(*) DESC, lat, lon) = 1
+),
+pairs AS (
+  SELECT s.name AS sensor, p.name AS station,
+         12742 * asin(sqrt(least(1, pow(sin(radians(p.lat - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - s.lon) / 2), 2)))) AS distance_km
+  FROM places s, places p WHERE s.kind = 's' AND p.kind = 'p'
+  QUALIFY row_number() OVER (PARTITION BY s.name ORDER BY distance_km, p.name COLLATE "C") = 1
+),
+hourly AS (
+  SELECT kind, name, time_nano - ((time_nano % 3600000000000) + 3600000000000) % 3600000000000 AS hour, avg(v) AS v
+  FROM lines WHERE name IS NOT NULL AND time_nano IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT sensor, count(*) AS hours, avg(a.v - b.v) AS mean_difference
+  FROM pairs JOIN hourly a ON a.kind = 's' AND a.name = sensor
+  JOIN hourly b ON b.kind = 'p' AND b.name = station AND b.hour = a.hour GROUP BY sensor
+)
+SELECT sensor, station, distance_km, coalesce(hours, 0) AS hours, mean_difference FROM pairs LEFT JOIN compared USING (sensor)
+"""
+
 # DuckDB over the same tables: data-quality counts per device.
 READINGS_NULL_RATES_BY_STATION_SQL = f"""
 SELECT name, count(*) AS lines,
@@ -198,3 +230,9 @@ def sensor_fault_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per low-cost sensor: lines, lines with fault values (0 or 65535) or missing readings, and the fault share."""
     (s,) = tables(spark, root, "sensor_readings")
     return devices.sensor_faults(s)
+
+
+def sensor_nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """Each low-cost sensor beside its nearest pollution station, with their mean hourly difference in PM100."""
+    sensors, pollution = tables(spark, root, "sensor_readings", "pollution_readings")
+    return devices.nearest_station(sensors, pollution)

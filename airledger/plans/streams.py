@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans.common import REPORT_CITY, estimates, tables
 from airledger.plans import duckdb_expressions as D
-from airledger.schemas import ARRIVAL_MESSAGE
+from airledger.schemas import ARRIVAL_MESSAGE, READINGS
 from airledger.session import use_utc, work_path
 from airledger.sources.tables import stream_table, table_path
-from airledger.streaming import arrivals, readings
+from airledger.streaming import announced, arrivals, readings
 
 
 _JUDGED = """
@@ -81,6 +81,23 @@ STREAM_ENRICH_POLLUTION_SQL = "WITH " + D.KYIV_ESTIMATES + "," + D.enriched_line
 SELECT * FROM enriched
 """
 
+# DuckDB over the same tables: the ledger of announced files once the listed ones are loaded.
+LOAD_ANNOUNCED_FILES_SQL = _JUDGED + """,
+announced AS (
+  SELECT url_decode(replace(k, '+', ' ')) AS object_key, min(sent_at) AS first_sent FROM j WHERE reason IS NULL GROUP BY 1
+),
+counts AS (
+  SELECT object_key, count(*) AS n FROM (
+    SELECT object_key FROM pollution_readings UNION ALL SELECT object_key FROM weather_readings
+    UNION ALL SELECT object_key FROM sensor_readings
+  ) GROUP BY object_key
+)
+SELECT a.object_key, split_part(a.object_key, '/', 1) AS dataset, first_sent,
+       CAST(l.object_key IS NOT NULL AS BIGINT) AS status,
+       CASE WHEN l.object_key IS NULL THEN 0 ELSE coalesce(n, 0) END AS lines
+FROM announced a LEFT JOIN landing_objects l USING (object_key) LEFT JOIN counts c USING (object_key)
+"""
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return stream_table(spark, table_path(root, "arrival_messages"), ARRIVAL_MESSAGE)
@@ -137,3 +154,12 @@ def stream_enrich_pollution(spark: SparkSession, root: str, target: str | None =
         lines, estimates(spark, root), REPORT_CITY, f"{base}/out", f"{base}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{base}/out")
+
+
+def load_announced_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The ledger of announced files, after the lines of all listed ones are loaded, each once over all runs."""
+    target = target or work_path(spark, "announced-files")
+    announced.run_announcements(_messages(spark, root), target).awaitTermination()
+    listing, *lines = tables(spark, root, "landing_objects", *[f"{d}_readings" for d in READINGS])
+    announced.load_announced(spark, listing, dict(zip(READINGS, lines)), target)
+    return announced.read_file_ledger(spark, target)
