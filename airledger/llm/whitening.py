@@ -47,7 +47,7 @@ def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.nd
 
     kind = "long" if part(np.zeros((1, len(vectors.first()["x"])), np.int64)).dtype.kind == "i" else "double"
     sums = vectors.select("x").mapInArrow(add, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
-    return sums.orderBy("cell").toArrow()["value"].to_numpy()
+    return sums.toArrow().sort_by("cell")["value"].to_numpy()
 
 
 @dataclass
