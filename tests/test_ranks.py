@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.json import json_object
 from airledger.operators import keyed
-from airledger.operators.ranks import with_position
+from airledger.operators.ranks import with_position, with_running_count
 from airledger.schemas import ESTIMATE_BODY, NOTIFICATION_BODY
 
 
@@ -31,6 +31,10 @@ def test_positions_equal_a_sort(spark, no_merged_tasks):
         some = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
         want |= {r[2]: i + 1 for i, r in enumerate(some)}
     assert {r["position_of"]: r["at"] for r in got} == want
+    counted = with_running_count(df.withColumn("odd", F.col("position_of") % 2 == 1), ["g"], ["o", "position_of"], "odd", "n").collect()
+    by_place = {(r["g"], want[r["position_of"]]): r for r in counted}
+    for (g, at), r in by_place.items():
+        assert r["n"] == (by_place[g, at - 1]["n"] if at > 1 else 0) + r["odd"]
     assert with_position(df.limit(0), ["g"], ["o"]).count() == 0
     assert sorted(r["position"] for r in with_position(df, [], ["o"]).collect()) == list(range(1, 3001))
 
