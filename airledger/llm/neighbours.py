@@ -5,6 +5,7 @@ slots; vectors with equal slots share a bucket.  A neighbour at distance r lands
 slot near the query's with a probability that follows from the normal distribution, so
 the buckets around a query are visited in the order of their chance to hold it, until
 the chances add up to the wanted success.  All that is found is ranked by exact distance.
+A query whose buckets hold too few vectors, as one far from all others, is compared with all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from airledger.llm.storage import stored
 from airledger.sources.tables import read_table
 
-# Vectors of a bucket that one task compares with its queries at once.
+# Vectors, and queries, of a bucket that one task compares with each other at once.
 BLOCK = 4096
 
 
@@ -138,15 +139,12 @@ def nearest(
         usable(F.col("vector")) & (F.size("vector") == sizes["n"])
     )
     asked = asked.withColumn("query", F.xxhash64("vector"))
-    # Large buckets are compared in blocks, so that a common bucket spreads over many tasks.
-    filled = base.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    members = base.join(filled, "bucket").select("bucket", F.pmod(F.xxhash64("vector"), "blocks").alias("block"), "vector", "ids")
-    visits = (
-        asked.dropDuplicates(["query"])
-        .select("query", "vector", F.explode(F.array_distinct(probes("vector"))).alias("bucket"))
-        .join(filled, "bucket")
-        .select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "query", "vector")
-    )
+    each = asked.select("query", "vector").dropDuplicates(["query"])
+    visits = each.select("query", "vector", F.explode(F.array_distinct(probes("vector"))).alias("bucket"))
+    # A common bucket is split into blocks of vectors and parts of queries, which meet in separate tasks.
+    filled = base.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    visited = visits.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    sizes = stored(filled.join(visited, "bucket"), "neighbours-buckets")
 
     def compare(visits: pa.Table, members: pa.Table) -> pa.Table:
         query, at, distance = [], [], []
@@ -168,19 +166,41 @@ def nearest(
             }
         )
 
-    found = visits.groupBy("bucket", "block").cogroup(members.groupBy("bucket", "block"))
-    found = found.applyInArrow(compare, "query long, ids array<long>, distance double")
-    nearest_first = Window.partitionBy("query").orderBy("distance", "id")
-    lists = (
-        found.select("query", "distance", F.explode("ids").alias("id"))
-        .dropDuplicates(["query", "id"])
-        .withColumn("n", F.row_number().over(nearest_first))
-        .where(F.col("n") <= count + 1)
-        .groupBy("query")
-        .agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("found"))
-    )
-    others = F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, count)
-    return asked.join(lists, "query").select("query_id", F.posexplode(others).alias("rank", "hit")).select(
+    def compared(visits: DataFrame, members: DataFrame) -> DataFrame:
+        """Candidates from all pairs of a block and a part; both frames have ``bucket``, ``blocks`` and ``parts``."""
+
+        def copies(n: str) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+        keys = ["bucket", "block", "part"]
+        visits = visits.select("bucket", copies("blocks").alias("block"), F.pmod("query", "parts").alias("part"), "query", "vector")
+        members = members.select("bucket", F.pmod(F.xxhash64("vector"), "blocks").alias("block"), copies("parts").alias("part"), "vector", "ids")
+        met = visits.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(compare, "query long, ids array<long>, distance double")
+        return met.select("query", "distance", F.explode("ids").alias("id"))
+
+    def ranked(asked: DataFrame, found: DataFrame) -> DataFrame:
+        """The hits of each row of ``asked`` but itself, nearest first."""
+        nearest_first = Window.partitionBy("query").orderBy("distance", "id")
+        lists = (
+            found.dropDuplicates(["query", "id"])
+            .withColumn("n", F.row_number().over(nearest_first))
+            .where(F.col("n") <= count + 1)
+            .groupBy("query")
+            .agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("found"))
+        )
+        others = F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, count)
+        return asked.join(lists, "query", "left").select("query_id", "query", "vector", F.coalesce(others, F.array()).alias("hits"))
+
+    hashed = stored(ranked(asked, compared(visits.join(sizes, "bucket"), base.join(sizes, "bucket"))), "neighbours-found")
+    vectors_there, ids_there = distinct.agg(F.count("*"), F.sum(F.size("ids"))).first()
+    enough = F.size("hits") >= min(count, ids_there)
+    few = hashed.where(~enough)
+    lonely = few.select("query").distinct().count()
+    if lonely:
+        shape = [F.lit(0).alias("bucket"), *(F.lit(-(-n // BLOCK)).cast("long").alias(c) for n, c in ((vectors_there, "blocks"), (lonely, "parts")))]
+        exact = ranked(few.drop("hits"), compared(few.select("query", "vector", *shape).dropDuplicates(["query"]), distinct.select("*", *shape)))
+        hashed = hashed.where(enough).unionByName(exact)
+    return hashed.select("query_id", F.posexplode("hits").alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "hit.id", "hit.distance"
     )
 

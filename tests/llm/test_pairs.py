@@ -82,3 +82,23 @@ def test_nearest_vectors(spark):
     assert hits / total >= 0.9
     assert [got[7][k][0] for k in range(1, 11)] == list(range(50, 60))
     assert nearest(frame.limit(0), frame).count() == 0
+
+
+def test_lone_vectors_among_near_copies_get_all_neighbours(spark):
+    random = np.random.default_rng(5)
+    v = np.repeat(random.standard_normal((290, 12)), 2, 0) + 1e-4 * random.standard_normal((580, 12))
+    v = np.vstack([v, 30 * random.standard_normal((20, 12))])
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, vector array<double>")
+    rows = nearest(frame, frame.where("id % 20 = 0 OR id >= 580")).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["id"]
+    assert len(got) == 49 and all(sorted(found) == list(range(1, 11)) for found in got.values())
+    hits = 0
+    for q, found in got.items():
+        d = np.sqrt(((v - v[q]) ** 2).sum(1))
+        d[q] = np.inf
+        hits += len(set(np.argsort(d)[:10]) & set(found.values()))
+    assert hits >= 0.9 * 10 * len(got)
+    few = frame.where("id < 4")
+    assert sorted((r["query_id"], r["rank"]) for r in nearest(few, few).collect()) == [(q, k) for q in range(4) for k in (1, 2, 3)]
