@@ -164,7 +164,7 @@ def test_viterbi_finds_the_best_labels():
 def test_chat_lines(spark):
     # A conversation made up for this test.
     tools = {"find": {"properties": {"q": "string", "n": "integer"}, "required": ["q"]}}
-    call = lambda i, args, after=None, name="find": (i, name, args, after)
+    call = lambda i, args, after=None, name="find": (i, name, args, after and [after])
     rows = [
         (1, 0, "user", "hi", None, None),
         (1, 1, "assistant", "ok", [call("c", '{"q":"x"}', "b"), call("b", '{ "q": "y", "n": 2 }', "a"), call("a", '{"n":"2"}')], None),
@@ -183,3 +183,34 @@ def test_chat_lines(spark):
     }
     assert all(json.loads(r["json"]) is not None for r in format_chat(frame, tools).collect())
     assert format_chat(frame.limit(0), tools).count() == 0
+
+
+def test_calls_and_results_with_repeated_identifiers_are_all_kept(spark):
+    # Conversations made up for this test.
+    tools = {"find": {"properties": {"q": {"type": "string", "enum": ["x", "y", "1", "2", "3"]}}, "required": ["q"]}}
+    rows = []
+    for turn in range(0, 9, 3):
+        rows.append((1, turn, "assistant", None, [("call_0", "find", f'{{"q":"{turn // 3 + 1}"}}', ["call_0"] if turn else None)], None))
+        rows.append((1, turn + 1, "tool", f"r{turn // 3 + 1}", None, "call_0"))
+    rows.append((1, 9, "tool", "late", None, "call_0"))
+    rows.append((1, 0, "tool", "early", None, "call_9"))
+    rows.append((1, 9, "assistant", None, [("call_9", "find", '{"q":"z"} junk', None), ("call_8", "find", '{"q":"z"}', ["call_9", "call_0", "none"])], None))
+    # A chain longer than the rounds it takes, whose links also use the first call.
+    chain = [(f"c{i}", "find", '{"q":"x"}', [f"c{i - 1}", "c0"] if i else None) for i in range(40)][::-1]
+    rows.append((2, 0, "assistant", None, chain, None))
+    rows += [(2, 1, "tool", "r", None, f"c{i}") for i in range(40)]
+    schema = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string, step string, json int"
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], schema)
+    got = format_chat(frame, tools).where("call_id IS NOT NULL").collect()
+    first = sorted((r["turn"], r["step"], r["call_id"], r["problem"] or "", json.loads(r["json"]).get("result")) for r in got if r["conv_id"] == 1)
+    assert first == [
+        (0, 0, "call_0", "", "r1"),
+        (0, 0, "call_9", "result without a call", "early"),
+        (3, 1, "call_0", "", "r2"),
+        (6, 2, "call_0", "", "r3"),
+        (9, 0, "call_0", "further result", "late"),
+        (9, 0, "call_9", "arguments are no JSON object", None),
+        (9, 3, "call_8", "q is not allowed", None),
+    ]
+    assert {r["call_id"]: r["step"] for r in got if r["conv_id"] == 2} == {f"c{i}": i for i in range(40)}
+    assert all(r["problem"] is None for r in got if r["conv_id"] == 2)
