@@ -2,9 +2,10 @@
 
 Generators propose spans that look like an e-mail address, an IP address, a payment card
 or a phone number.  Those that meet the full rules of their kind (``base`` spans) are
-always personal data.  Boosted trees learn from them, by format and context, what such
-spans look like and add the others that score above a calibrated threshold.  All work on
-texts is built-in column expressions.
+always personal data.  Looser forms are too, if boosted trees say so: they learn by format and
+context from base spans rewritten into the looser forms, against what the texts hold in
+such forms anyway.  All work on texts is built-in column expressions, and its time grows with
+their length.
 """
 
 from __future__ import annotations
@@ -34,8 +35,44 @@ LOOSE = {
     "phone": r"(?<![0-9+(])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{3,4}(?![0-9])",
 }
 
+# What else may hold such a form inside; a looser match does not begin within one of these.
+TAKEN = {"email": RULES["email"], "phone": "|".join([RULES["phone"], RULES["ip"], r"[0-9](?:[\x20-]?[0-9]){12,}+"])}
+
 FEATURES = ("kind", "length", "digits", "letters", "dots", "marks", "groups", "before", "after", "near_digits")
-SPAN = "struct<kind:int,start:int,end:int,base:boolean,features:array<double>>"
+# ``twin``: the features that a base span would have in the looser form of its kind.
+SPAN = "struct<kind:int,start:int,end:int,base:boolean,features:array<double>,twin:array<double>>"
+
+# Matches that are gathered at once; gathering copies what is there, so that many at once would take long.
+AT_ONCE = 500
+
+
+def _named(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, start: Column, step, kind: str) -> Column:
+    """Goes through an array with a position at hand and gathers what ``step`` finds.
+
+    ``step`` takes the position (an int, at first ``start``) and an item and returns the next position
+    and an array of ``kind``.
+    """
+    nothing = F.array().cast(f"array<{kind}>")
+
+    def one(state: Column, item: Column) -> Column:
+        at, found = step(state["at"], item)
+        return F.struct(at.cast("int").alias("at"), F.concat(state["found"], found).alias("found"))
+
+    def block(items: Column, done: Column, number: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), nothing.alias("found"))
+        return F.concat(done, F.array(F.aggregate(F.slice(items, number * AT_ONCE + 1, AT_ONCE), begin, one)))
+
+    def blocks(items: Column) -> Column:
+        first = F.array(F.struct(start.cast("int").alias("at"), nothing.alias("found")))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(items) / AT_ONCE).cast("int"))
+        return F.flatten(F.aggregate(numbers, first, lambda done, number: block(items, done, number))["found"])
+
+    return _named(items, blocks)
 
 
 def _luhn(digits: Column) -> Column:
@@ -57,17 +94,18 @@ def _meets_rule(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _features(text: Column, kind: int, start: Column, value: Column) -> Column:
+def _features(kind: str, value: Column, before: Column, after: Column) -> Column:
+    """What a span looks like, with the text before it and after it up to the next matches."""
+
     def count(pattern: str, of: Column = value) -> Column:
         return F.regexp_count(of, F.lit(pattern))
 
-    before = F.substring(text, F.greatest(start - 19, F.lit(1)), F.least(start, F.lit(20)))
-    after = F.substring(text, start + F.length(value) + 1, F.lit(20))
+    before, after = F.right(before, F.lit(20)), F.left(after, F.lit(20))
     return F.array(
         *[
             x.cast("double")
             for x in (
-                F.lit(kind),
+                F.lit(KINDS.index(kind)),
                 F.length(value),
                 count("[0-9]"),
                 count("[A-Za-z]"),
@@ -82,36 +120,54 @@ def _features(text: Column, kind: int, start: Column, value: Column) -> Column:
     )
 
 
-def _found(text: Column, kind: str, pattern: str, ruled: bool) -> Column:
-    """All matches of a pattern with their code-point positions."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    number = KINDS.index(kind)
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+def _loosened(kind: str, value: Column) -> Column:
+    """A base span in the looser form of its kind, null if there is none; addresses are spelled in several ways."""
+    if kind == "phone":
+        local = F.regexp_replace(value, r"^\+[0-9]{1,3}[\x20.-]?(?=[(0-9])", "")
+        return F.when(local.rlike(f"^(?:{LOOSE['phone']})$"), local)
+    if kind == "email":
+        way = F.pmod(F.crc32(value.cast("binary")), F.lit(4))
+        at = F.when(way == 0, " (at) ").when(way == 1, "(at)").when(way == 2, " [at] ").otherwise("[at]")
+        dot = F.when(way == 0, " (dot) ").when(way == 1, ".").when(way == 2, " [dot] ").otherwise(".")
+        return F.concat(F.split_part(value, F.lit("@"), F.lit(1)), at, F.replace(F.split_part(value, F.lit("@"), F.lit(2)), F.lit("."), dot))
+    return F.lit(None).cast("string")
+
+
+def _found(text: Column, kind: str, ruled: bool) -> Column:
+    """The spans of a kind, by their rule or else in looser form, with their code-point positions."""
+    pattern = RULES[kind] if ruled else f"(?:{TAKEN[kind]})|(?:{LOOSE[kind]})"
+
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        value, start = piece["value"], at + F.length(piece["gap"])
+        end = start + F.coalesce(F.length(value), F.lit(0))
+        loosened = _loosened(kind, value) if ruled else F.lit(None).cast("string")
         span = F.struct(
-            F.lit(number).alias("kind"),
+            F.lit(KINDS.index(kind)).alias("kind"),
             start.alias("start"),
-            (start + F.length(pair["value"])).alias("end"),
-            (_meets_rule(kind, pair["value"]) if ruled else F.lit(False)).alias("base"),
-            _features(text, number, start, pair["value"]).alias("features"),
+            end.alias("end"),
+            F.lit(ruled).alias("base"),
+            _features(kind, value, piece["gap"], piece["next"]).alias("features"),
+            F.when(loosened.isNotNull(), _features(kind, loosened, piece["gap"], piece["next"])).alias("twin"),
         ).cast(SPAN)
-        spans = F.when(pair["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct((start + F.coalesce(F.length(pair["value"]), F.lit(0))).alias("at"), spans.alias("spans"))
+        fits = _meets_rule(kind, value) if ruled else value.rlike(f"^(?:{LOOSE[kind]})$")
+        return end, F.when(value.isNotNull() & fits, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    # What lies between the matches gives their positions.
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.size(values) > 0, walked).otherwise(none)
+    def walked(values: Column) -> Column:
+        # What lies between the matches gives their positions.
+        def pieces(gaps: Column) -> Column:
+            following = F.slice(gaps, 2, F.size(gaps))
+            return F.arrays_zip(gaps.alias("gap"), values.alias("value"), following.alias("next"))
+
+        found = _walk(_named(F.split(text, pattern, -1), pieces), F.lit(0), step, SPAN)
+        return F.when(F.size(values) > 0, found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return _named(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), walked)
 
 
 def candidates(text: Column | str) -> Column:
-    """All proposed spans of a text, by kind and start; none for a null text."""
+    """All proposed spans of a text: base spans by kind and start, then looser forms; none for a null or empty text."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    ruled = [_found(text, kind, RULES[kind], True) for kind in KINDS]
-    loose = [_found(text, kind, pattern, False) for kind, pattern in LOOSE.items()]
-    return F.concat(*ruled, *loose)
+    return F.concat(*[_found(text, kind, True) for kind in KINDS], *[_found(text, kind, False) for kind in LOOSE])
 
 
 def _tree_score(model: GBTClassificationModel, features: Column) -> Column:
@@ -146,46 +202,59 @@ class SpanSelector:
         self.model, self.thresholds = model, thresholds
 
     def select(self, spans: Column) -> Column:
-        base = F.filter(spans, lambda s: s["base"])
+        """The chosen spans of a text; looser ones that meet a base span are left out."""
         if not self.thresholds:
-            return base
+            return F.filter(spans, lambda s: s["base"])
 
         def accepted(s: Column) -> Column:
             limit = F.lit(None).cast("double")
             for kind, value in self.thresholds.items():
                 limit = F.when(s["kind"] == kind, value).otherwise(limit)
-            return ~s["base"] & F.coalesce(_tree_score(self.model, s["features"]) >= limit, F.lit(False))
+            return s["base"] | F.coalesce(_tree_score(self.model, s["features"]) >= limit, F.lit(False))
+
+        def base_ends(at: Column, s: Column) -> tuple[Column, Column]:
+            """Each span with the end of the base spans before it."""
+            seen = F.array(F.struct(s["span"].alias("span"), at.alias("taken")))
+            return F.when(s["span"]["base"], F.greatest(at, s["span"]["end"])).otherwise(at), seen
 
-        def apart(s: Column, t: Column) -> Column:
-            return (t["end"] <= s["start"]) | (t["start"] >= s["end"])
+        def apart(ends: Column) -> Column:
+            def free(x: Column, i: Column) -> Column:
+                later = F.get(ends, i + 1)["span"]
+                clear = (x["taken"] <= x["span"]["start"]) & F.coalesce(~later["base"] | (later["start"] >= x["span"]["end"]), F.lit(True))
+                return x["span"]["base"] | clear
 
-        more = F.filter(F.filter(spans, accepted), lambda s: F.forall(base, lambda t: apart(s, t)))
-        return F.array_sort(F.concat(base, more))
+            return F.transform(F.filter(ends, free), lambda x: x["span"])
+
+        by_start = F.array_sort(F.transform(F.filter(spans, accepted), lambda s: F.struct(s["start"].alias("start"), s.alias("span"))))
+        return _named(_walk(by_start, F.lit(0), base_ends, f"struct<span:{SPAN},taken:int>"), apart)
 
 
 def fit_selector(
-    spans: DataFrame, max_spans: int = 20_000, precision: float = 0.99, trees: int = 8, depth: int = 3
+    spans: DataFrame, max_spans: int = 20_000, precision: float = 0.75, trees: int = 8, depth: int = 3
 ) -> SpanSelector:
-    """Fits the trees to at most ``max_spans`` proposed spans (column ``spans``), chosen by a hash.
+    """Fits the trees to at most ``max_spans`` spans (column ``spans``), chosen by a hash.
 
-    Every other span calibrates: a kind's threshold is the lowest score from which the
-    share of spans that meet the rules stays at ``precision``.  With spans of one sort only
-    there is nothing to learn, and the rules decide alone.
+    Base spans rewritten into the looser form of their kind are the positive examples, spans
+    that the texts hold in such forms the others.  All spans together then set each kind's
+    threshold: the lowest score from which rewritten spans are ``precision`` of all.  So a form that the
+    texts are full of, as tables of numbers are of what looks like phone numbers, is not accepted.
+    Without examples of both sorts the rules decide alone.
     """
-    each = spans.select(F.explode("spans").alias("s")).select("s.*").select(
-        F.col("base").cast("double").alias("label"), "kind", "features", F.xxhash64("features", "start").alias("pick")
+    each = spans.select(F.explode("spans").alias("s")).where("s.twin IS NOT NULL OR NOT s.base").select(
+        F.col("s.base").cast("double").alias("label"), "s.kind", F.coalesce("s.twin", "s.features").alias("features"), "s.start"
     )
     names = [f"f{i}" for i in range(len(FEATURES))]
-    sample = stored(each.orderBy("pick", "kind", "label").limit(max_spans), "personal-data-sample").select(
-        "*", *[F.col("features")[i].alias(n) for i, n in enumerate(names)]
+    each = stored(each.withColumn("pick", F.xxhash64("features", "start")), "personal-data-examples")
+    fit = stored(each.orderBy("pick", "kind", "label").limit(max_spans), "personal-data-sample").select(
+        "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)]
     )
-    fit = sample.where("pick % 2 = 0")
     if fit.select("label").distinct().count() < 2:
         return SpanSelector(None, {})
     vectors = VectorAssembler(inputCols=names, outputCol="vector")
     model = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, seed=7).fit(vectors.transform(fit).coalesce(1))
-    scored = sample.where("pick % 2 <> 0").select("kind", "label", _tree_score(model, F.col("features")).alias("score"))
+    scored = each.select("kind", "label", _tree_score(model, F.col("features")).alias("score"))
     thresholds = {}
+    # The trees give few different scores, however many spans there are.
     by_score = scored.groupBy("kind", "score").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
     rows = sorted(by_score.collect(), key=lambda r: (r["kind"], -r["score"]))
     for kind in range(len(KINDS)):
@@ -206,32 +275,42 @@ def listed(spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """Documents with every selected span replaced by its kind in angle brackets; null texts stay null."""
+    """Documents with every selected span replaced by its kind in angle brackets; null texts stay null.
+
+    Overlapping spans are masked once, from the first one's start, under its kind.
+    """
     proposed = stored(docs.select(candidates(text_col).alias("spans")).where(F.size("spans") > 0), "personal-data-spans")
     selector = fit_selector(proposed, **options)
     text = F.col(text_col)
-    # Overlapping spans are masked once, from the first one's start, under its kind.
-    by_place = F.array_sort(
-        F.transform(selector.select(candidates(text_col)), lambda s: F.struct(s["start"], s["end"], s["kind"]))
-    )
+    places = F.transform(selector.select(candidates(text_col)), lambda s: F.struct(s["start"], s["end"], s["kind"]))
+    # One more, of no kind and no length, stands at the end of the text.
+    places = F.array_append(F.array_sort(places), F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(-1).alias("kind")))
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.when(s["end"] <= state["at"], state).otherwise(
-            F.struct(
-                s["end"].alias("at"),
-                F.when(s["start"] >= state["at"], F.concat(state["out"], gap, names[s["kind"]]))
-                .otherwise(state["out"])
-                .alias("out"),
+    def piece(at: Column, s: Column) -> tuple[Column, Column]:
+        """The text before a span, and the span's mask unless an earlier one covers its start."""
+        shown = (s["start"] >= at) & (s["kind"] >= 0)
+        mask = F.when(shown, F.get(names, F.greatest(s["kind"], F.lit(0)))).otherwise("")
+        return F.greatest(at, s["end"]), F.array(F.struct(at.alias("start"), F.greatest(at, s["start"]).alias("end"), mask.alias("mask")))
+
+    def written(pieces: Column) -> Column:
+        # Finding a place takes as long as the text before it, so pieces are cut from parts of the text.
+        def part(number: Column) -> Column:
+            return _named(F.slice(pieces, number * AT_ONCE + 1, AT_ONCE), cut)
+
+        def cut(some: Column) -> Column:
+            first = some[0]["start"]
+            here = F.substring(text, first + 1, F.element_at(some, -1)["end"] - first)
+            whole = lambda here: F.transform(
+                some, lambda x: F.concat(F.substring(here, x["start"] - first + 1, x["end"] - x["start"]), x["mask"])
             )
-        )
+            return F.array_join(_named(here, whole), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        by_place, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    )
-    return docs.withColumn(text_col, F.when(text.isNotNull(), masked))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / AT_ONCE).cast("int"))
+        return F.array_join(F.transform(numbers, part), "")
+
+    pieces = _walk(places, F.lit(0), piece, "struct<start:int,end:int,mask:string>")
+    return docs.withColumn(text_col, F.when(text.isNotNull(), _named(pieces, written)))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
