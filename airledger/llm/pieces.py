@@ -5,13 +5,19 @@ positions: no piece is longer than the longest of the vocabulary, so all survivi
 paths soon run through one common boundary, and the ids before it are final.
 Characters outside the vocabulary are written as their UTF-8 bytes, so decoding
 restores every text exactly.
+
+A unigram model gives each piece its logarithmic probability, and the ids are those that
+SentencePiece itself finds for texts that it does not normalise.  A merge list has ranks only; its
+pieces are priced by Zipf's law from their rank, so their ids differ from those of merging.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
+import sys
 from array import array
 
 import numpy as np
@@ -59,12 +65,13 @@ class PieceCodec:
         plain = [i for i in range(n) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         scores = [sp.get_score(i) for i in plain]
         if all(s == int(s) for s in scores):
-            # A merge list has ranks, not probabilities; by Zipf's law a piece's probability falls as its rank.
+            # Ranks count down from 0.
             scores = [-math.log(2 - s) for s in scores]
         self.score = {names[i]: (s, i) for i, s in zip(plain, scores)}
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(sp.is_unknown(i) for i in self.byte_ids):
             raise ValueError("the model has no byte pieces, so texts could not be restored")
+        # The price of a character that no piece has, however many bytes it takes.
         self.byte_score = min(scores) - 10.0
         self.bytes = [b""] * n
         for i in plain:
@@ -118,7 +125,7 @@ class PieceCodec:
             if back[at + 1] is None:
                 c = text[i]
                 raw = SPACE.encode() if c == LITERAL else c.encode()
-                best[at + 1] = here + self.byte_score * len(raw)
+                best[at + 1] = here + self.byte_score
                 back[at + 1] = (at, tuple(self.byte_ids[b] for b in raw))
                 open_until = max(open_until, i + 1)
         if n > done:
@@ -174,15 +181,22 @@ def _lists(values: list[np.ndarray | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=pa.array([v is None for v in values]))
 
 
+def _codec(model: bytes) -> PieceCodec:
+    """This process's codec for ``model``: a worker's later tasks find the words that its earlier ones have met."""
+    kept = sys.__dict__.setdefault("_airledger_codecs", {})
+    name = hashlib.sha256(model).digest()
+    if name not in kept:
+        kept.clear()
+        kept[name] = PieceCodec(model)
+    return kept[name]
+
+
 def encoder(model: bytes):
     """A column function from texts to their ids, and whether the ids give the text back; null for null texts."""
-    codecs: list[PieceCodec] = []
 
     @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not codecs:
-            codecs.append(PieceCodec(model))
-        codec, ids, restored = codecs[0], [], []
+        codec, ids, restored = _codec(model), [], []
         for text in texts:
             text = text.as_py()
             ids.append(None if text is None else codec.encode(text))
@@ -194,13 +208,11 @@ def encoder(model: bytes):
 
 def decoder(model: bytes):
     """A column function from ids to their text; null for null ids."""
-    codecs: list[PieceCodec] = []
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        if not codecs:
-            codecs.append(PieceCodec(model))
-        return pa.array([None if x.as_py() is None else codecs[0].decode(x.as_py()) for x in ids], pa.string())
+        codec = _codec(model)
+        return pa.array([None if x.as_py() is None else codec.decode(x.as_py()) for x in ids], pa.string())
 
     return decode
 

@@ -3,7 +3,9 @@
 import json
 import os
 import random
+import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,14 +50,57 @@ def test_codec_restores_texts_and_finds_the_best_path(codec):
         best = [0.0] + [float("-inf")] * len(plain)
         for i, c in enumerate(plain):
             if c not in codec.score:
-                best[i + 1] = max(best[i + 1], best[i] + codec.byte_score * len(c.encode()))
+                best[i + 1] = max(best[i + 1], best[i] + codec.byte_score)
             for j in range(i + 1, min(len(plain), i + codec.longest) + 1):
                 if plain[i:j] in codec.score:
                     best[j] = max(best[j], best[i] + codec.score[plain[i:j]][0])
-        assert sum(prices.get(i, codec.byte_score) for i in codec.search(plain)) == pytest.approx(best[-1])
+        lost = sum(c not in codec.score for c in plain)
+        ids = codec.search(plain)
+        spelled = [i for i in ids if i not in prices]
+        assert len(spelled) == len(b"".join(c.encode() for c in plain if c not in codec.score))
+        assert sum(prices.get(i, 0) for i in ids) + codec.byte_score * lost == pytest.approx(best[-1])
     assert codec.decode(codec.encode("a" * 20000)) == "a" * 20000
 
 
+def unigram_model(pieces):
+    """The file of a small unigram model, put together by hand: fields of a protocol buffer."""
+
+    def field(number, value):
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        if isinstance(value, int):
+            head = number << 3
+            return (bytes([head]) if head < 128 else bytes([head & 127 | 128, head >> 7])) + bytes([value])
+        value = value.encode() if isinstance(value, str) else value
+        size = len(value)
+        return bytes([number << 3 | 2]) + (bytes([size]) if size < 128 else bytes([size & 127 | 128, size >> 7])) + value
+
+    entries = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    entries += [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)] + [(p, s, 1) for p, s in pieces.items()]
+    out = b"".join(field(1, field(1, p) + field(2, float(s)) + field(3, kind)) for p, s, kind in entries)
+    trainer = field(3, 1) + field(35, 1)  # unigram, with byte pieces
+    normalizer = field(1, "identity") + field(3, 1) + field(4, 0) + field(5, 1)
+    return out + field(2, trainer) + field(3, normalizer)
+
+
+def test_unigram_ids_are_those_of_sentencepiece():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    draw = random.Random(6)
+    pieces = {c: -draw.uniform(5, 9) for c in "abcdeé▁"}
+    while len(pieces) < 150:
+        pieces.setdefault(draw.choice(["▁", "", ""]) + "".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 5))), -draw.uniform(3, 12))
+    model = unigram_model(pieces)
+    same, theirs, ours = 0, sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    for _ in range(500):
+        text = "".join(draw.choice("abcdeabcdeé  x😀") for _ in range(draw.randint(1, 60)))
+        got, want = ours.encode(text).tolist(), theirs.encode(text)
+        # Pieces that may change places cost the same either way.
+        assert got == want or (sorted(got) == sorted(want) and ours.decode(np.array(want)) == text), text
+        same += got == want
+        assert ours.decode(ours.encode(text)) == text
+    assert same > 450
+
+
 def test_encoding_in_spark(spark, codec):
     docs = spark.createDataFrame([(1, "Hello there"), (2, ""), (3, None), (3, "  two  "), (None, "x")], "doc_id long, text string")
     got = encode_documents(docs, read_model()).withColumn("back", decoder(read_model())("ids")).collect()
