@@ -187,7 +187,7 @@ def _taken(placed: DataFrame, schedule: DataFrame, max_repeats: int) -> DataFram
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mixture: each whole row once per copy that begins in it."""
+    """The documents of the mixture, in the order of its schedule: each whole row once per copy that begins in it."""
     plan = (
         mixture(docs, **options)
         .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
@@ -198,7 +198,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     joined = rows.alias("r").join(
         plan.alias("p"), F.col("r._id").eqNullSafe(F.col("p._id")) & (F.col("r._text_key") == F.col("p._text_key"))
     )
-    return joined.select("_row", F.explode("_starts")).select("_row.*")
+    return joined.select("_row", "r._id", F.explode("_starts").alias("_slot")).orderBy("_slot", "_id").select("_row.*")
 
 
 def mixed_words(spark: SparkSession, root: str) -> DataFrame:
