@@ -2,6 +2,7 @@
 
 Each stage takes the documents its predecessor kept and returns documents again; the
 last one returns their encoding.  Every stage's result is written before the next reads it.
+Rows are kept whole: repeated rows count each time, and no documents give none.
 """
 
 from __future__ import annotations
@@ -14,27 +15,33 @@ from airledger.llm.storage import documents, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity models, fitted to the labels, let pass."""
+    """Documents that the toxicity models, fitted to the labels, let pass; null and empty texts pass."""
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(documents(spark, sf_dir), toxicity.labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose 3-word SimHash fingerprints are linked by 3 or fewer bits."""
+    """One document of each group whose 3-word SimHash fingerprints are linked by 3 or fewer bits.
+
+    All texts without words, null or not, are one group.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind; null texts stay null."""
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
+    """Documents repeated or left out so that sources, a missing one included, reach their target weights.
+
+    Texts without words add nothing to a source and are left out.
+    """
     return mixing.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of every document of the mixture."""
+    """SentencePiece ids of every document of the mixture; null for a null text."""
     return pieces.encode_documents(docs, pieces.read_model())
 
 
