@@ -50,6 +50,25 @@ def expire(items: DataFrame, as_of: int) -> DataFrame:
     return items.where(F.col("ttl").isNull() | (F.col("ttl") >= F.lit(as_of)))
 
 
+def history(puts: DataFrame) -> DataFrame:
+    """Every put that was in force, with its period: from its own ``put_at`` to that of the key's next put.
+
+    Puts of one key are ranked by several tasks and meet the next one in a join, so a key may have most
+    of all puts.  A put repeated with its ``put_id`` counts once.
+    """
+    ranked = with_position(puts.select(*ITEM_COLUMNS).dropDuplicates(["put_id"]), list(KEYS), ["put_at", "put_id"])
+    following = ranked.select(*KEYS, (F.col("position") - 1).alias("position"), F.col("put_at").alias("valid_to"))
+    periods = ranked.join(following, [*KEYS, "position"], "left").withColumnRenamed("put_at", "valid_from")
+    in_force = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    return periods.where(in_force).select("put_id", "ID", "Height", "ttl", "label", "valid_from", "valid_to")
+
+
+def items_as_of(versions: DataFrame, instant) -> DataFrame:
+    """The item table as it was at ``instant``, from ``history``."""
+    valid = (F.col("valid_from") <= F.lit(instant)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(instant)))
+    return versions.where(valid).withColumnRenamed("valid_from", "put_at").select(*ITEM_COLUMNS)
+
+
 class ItemStore:
     """The item table as append-only batches of puts below ``root``, resolved on read.
 
@@ -82,6 +101,12 @@ class ItemStore:
         rows = read_upserts(self.spark, self.root, self.SCHEMA, list(KEYS), ["put_at", "put_id"])
         return rows.select(*ITEM_COLUMNS)
 
+    def versions(self) -> DataFrame:
+        """The ``history`` of all puts merged so far, in whatever order and however often they came."""
+        from airledger.streaming.sinks import read_batches
+
+        return history(read_batches(self.spark, self.root, self.SCHEMA))
+
     def merge(self, puts: DataFrame) -> int:
         """Append ``puts`` as a new batch; returns its number."""
         from airledger.streaming.sinks import snapshot, write_batch

@@ -73,6 +73,40 @@ def test_item_store_after_expiry(spark, scratch):
     assert store.version() == 3
 
 
+def test_history_gives_the_table_at_every_instant(spark, scratch):
+    store = keyed.ItemStore(spark, scratch)
+    # A late put, and one batch applied twice.
+    for some in (PUTS[3:], PUTS[:3], PUTS[3:]):
+        store.merge(spark.createDataFrame(some, SCHEMA))
+    versions = store.versions()
+    assert sorted(r.put_id for r in versions.collect()) == [1, 2, 3, 4, 5, 6, 8]
+    for hours in (-1, 0, 0.5, 1, 2):
+        instant = T + dt.timedelta(hours=hours)
+        want = items(spark, [p for p in PUTS if p[5] <= instant])
+        assert as_set(keyed.items_as_of(versions, instant)) == as_set(want)
+
+
 def test_item_store_raises_when_storage_fails(spark):
     with pytest.raises(Exception, match="nosuchscheme"):
         keyed.ItemStore(spark, "nosuchscheme://bucket/items").current()
+
+
+def test_expired_items_are_reported_once_also_after_a_restart(spark, scratch):
+    from airledger.sources.tables import stream_table
+    from airledger.streaming.expiry import read_expired, run_expiry
+
+    day = lambda n: dt.datetime(2022, 1, n, tzinfo=dt.timezone.utc)
+    seconds = lambda n: int((day(1) + dt.timedelta(days=n - 1)).timestamp())
+
+    def arrive(number, rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part={number}")
+        puts = stream_table(spark, f"{scratch}/in", spark.createDataFrame([], SCHEMA).schema)
+        run_expiry(puts, f"{scratch}/out", f"{scratch}/checkpoint", delay="0 seconds").awaitTermination()
+        return sorted(r.put_id for r in read_expired(spark, f"{scratch}/out").collect())
+
+    first = [(1, 1, "a", seconds(3), None, day(1)), (2, 1, "b", None, "x", day(1)), (3, 1, "c", seconds(9), "x", day(1)), (4, 1, "d", seconds(2), "x", day(1))]
+    assert arrive(1, first) == []
+    # Time moves on to the fourth day; one item was renewed before it expired.
+    assert arrive(2, [(5, 1, "d", seconds(20), "y", dt.datetime(2022, 1, 1, 12, tzinfo=dt.timezone.utc)), (6, 2, "z", None, None, day(4))]) == [1]
+    assert arrive(3, [(7, 2, "z", seconds(5), None, day(10))]) == [1, 3, 7]
+    assert arrive(4, [(8, 1, "a", seconds(40), None, day(30))]) == [1, 3, 5, 7]
