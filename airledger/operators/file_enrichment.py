@@ -8,7 +8,7 @@ Layout below the target folder:
 
 - ``answers/``: what the estimate service said, one run folder per job that asked;
 - ``files/<object_key>_enriched``: the enriched files;
-- ``lines/``: their lines, and one row numbered 0 per file that the job opened;
+- ``lines/``: their lines, and before them one row numbered 0 per file that the job opened, with its header;
 - ``outcomes/``: one row per stored object.
 """
 
@@ -61,8 +61,8 @@ def write_enriched(files: DataFrame, target: str) -> DataFrame:
     """Writes each file (``object_key``, ``body``, ``tourist_estimation``) with the estimate as its last column.
 
     Returns its lines with ``row_number`` from 1 and the cells of the other columns, short lines
-    filled up with empty text, and before them a line 0 that says whether the file was
-    ``readable``.  A file that is not is left out, whatever is wrong with it.  Files get their name
+    filled up with empty text, and before them a line 0 with the header, which says whether the file
+    was ``readable``.  A file that is not is left out, whatever is wrong with it.  Files get their name
     when they are complete, so a repeated task replaces them whole.
     """
     root = target.rstrip("/")
@@ -88,10 +88,10 @@ def write_enriched(files: DataFrame, target: str) -> DataFrame:
                 key, body, estimate = key.as_py(), body.as_py(), estimate.as_py()
                 header, good = uniform_rows(body)
                 good = good and safe_key(key)
-                yield table(key, 0, [None], estimate, good)
+                kept = [i for i, name in enumerate(header) if name != ESTIMATE_COLUMN]
+                yield table(key, 0, [[header[i] for i in kept]], estimate, good)
                 if not good:
                     continue
-                kept = [i for i, name in enumerate(header) if name != ESTIMATE_COLUMN]
                 final = f"{base}/{key}{ENRICHED_SUFFIX}"
                 parent = final.rsplit("/", 1)[0]
                 fs.create_dir(parent, recursive=True)
@@ -151,3 +151,11 @@ def enriched_file_lines(spark, target: str) -> DataFrame:
     """Lines of all enriched files: ``object_key``, ``row_number``, ``cells`` and ``tourist_estimation``."""
     lines = spark.read.schema(LINES).parquet(f"{target}/lines")
     return lines.where("row_number > 0").select("object_key", "row_number", "cells", "tourist_estimation")
+
+
+def published_lines(spark, target: str) -> DataFrame:
+    """Enriched lines beside the ``header`` of their file and its ``location`` folder."""
+    lines = spark.read.schema(LINES).parquet(f"{target}/lines")
+    headers = lines.where("row_number = 0 AND readable").select("object_key", F.col("cells").alias("header"))
+    named = enriched_file_lines(spark, target).join(headers, "object_key")
+    return named.withColumn("location", K.location_of("object_key"))

@@ -12,7 +12,7 @@ import pytest
 
 from airledger.operators.file_enrichment import enrich_files, enriched_file_lines
 from airledger.plans.estimates import build_estimate_table
-from airledger.plans.stored_files import enrich_stored_files
+from airledger.plans.stored_files import catalog_report, enrich_stored_files, report_from_catalog
 from airledger.sources.estimates import ANSWER_SCHEMA, archive_service
 
 FOLDER = "pollution/1 (A, Kyiv, UA)/01-04-2022"
@@ -98,3 +98,34 @@ def test_stored_table_equals_a_plain_loop(spark, request, folder):
             want[key, n + 1] = ([c for c, h in zip(row, header) if h != "tourist_estimation"], kyiv[day])
     got = {(r[0], r[1]): (r[2], r[3]) for r in enrich_stored_files(spark, root).collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_runs_on_the_catalog_table(spark, request, scratch, folder):
+    root = request.getfixturevalue(folder)
+    lines = [r for r in enrich_stored_files(spark, root).collect() if r[0].startswith("pollution/") and "Kyiv" in r[0].split("/")[1]]
+    bodies = dict(pd.read_parquet(f"{root}/stored_files.parquet")[["object_key", "body"]].values)
+    days = {}
+    for key, _, cells, estimate in lines:
+        header = [h.lower() for h in next(csv.reader(io.StringIO(bodies[key].decode(), newline=""))) if h != "tourist_estimation"]
+        named = dict(zip(header, cells))
+        try:
+            day = dt.datetime.strptime(named.get("time_date", ""), "%Y-%m-%d %H:%M:%S").date() if len(named.get("time_date", "")) == 19 else None
+        except ValueError:
+            day = None
+        if day:
+            value = named.get("measurement_pm100atmo", "")
+            days.setdefault(day, []).extend([float(value) * estimate] if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value) else [])
+    want = {d: sum(v) / len(v) if v else None for d, v in days.items()}
+    name = f"lasting_{folder}.lines"
+    for _ in range(2):  # publishing again repeats no line
+        report = report_from_catalog(spark, root, scratch, name)
+        got = report.collect()
+        assert [r["date"] for r in got] == sorted(want)
+        assert all(r["pollution_total_visitor"] == pytest.approx(want[r["date"]]) for r in got)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(location" in plan and "Contains(location" in plan.replace("#", " ") or "Kyiv" in plan
+    assert spark.sql(f"DESCRIBE EXTENDED {name} tourist_estimation").where("info_name = 'distinct_count'").first()["info_value"] != "NULL"
+    # A session whose catalog has lost the table finds it again.
+    spark.sql(f"DROP TABLE {name}")
+    assert catalog_report(spark, name, f"{scratch}/table").collect() == got
