@@ -79,9 +79,12 @@ class ItemStore:
     reordering change nothing.  Every ``snapshot_every`` merges the resolved
     table is written as a snapshot and reads start from the latest one.
     Replacing the table (as expiry does) writes a snapshot of the new items.
+    Batches and snapshots are divided into ``BUCKETS`` folders by a hash of both keys, so that a
+    lookup reads one of them.
     """
 
-    SCHEMA = "ID bigint, Height string, ttl bigint, label string, put_at timestamp, put_id bigint"
+    SCHEMA = "ID bigint, Height string, ttl bigint, label string, put_at timestamp, put_id bigint, bucket int"
+    BUCKETS = 32
 
     def __init__(self, spark, root: str, snapshot_every: int = 20):
         self.spark = spark
@@ -95,11 +98,23 @@ class ItemStore:
         top = last_batch(self.spark, self.root)
         return 0 if top is None else top
 
-    def current(self) -> DataFrame:
+    @classmethod
+    def bucket(cls, id_value, height):
+        """The folder of the item with these keys (columns)."""
+        return F.pmod(F.xxhash64(id_value.cast("bigint"), height), F.lit(cls.BUCKETS)).cast("int")
+
+    def _rows(self) -> DataFrame:
         from airledger.streaming.sinks import read_upserts
 
-        rows = read_upserts(self.spark, self.root, self.SCHEMA, list(KEYS), ["put_at", "put_id"])
-        return rows.select(*ITEM_COLUMNS)
+        return read_upserts(self.spark, self.root, self.SCHEMA, [*KEYS, "bucket"], ["put_at", "put_id"])
+
+    def current(self) -> DataFrame:
+        return self._rows().select(*ITEM_COLUMNS)
+
+    def lookup(self, id_value: int, height: str) -> DataFrame:
+        """The current item with both keys equal, from its bucket alone."""
+        here = self._rows().where(F.col("bucket") == self.bucket(F.lit(id_value), F.lit(height)))
+        return lookup(here, id_value, height).select(*ITEM_COLUMNS)
 
     def versions(self) -> DataFrame:
         """The ``history`` of all puts merged so far, in whatever order and however often they came."""
@@ -107,14 +122,17 @@ class ItemStore:
 
         return history(read_batches(self.spark, self.root, self.SCHEMA))
 
+    def _placed(self, items: DataFrame) -> DataFrame:
+        return items.select(*ITEM_COLUMNS, self.bucket(F.col("ID"), F.col("Height")).alias("bucket"))
+
     def merge(self, puts: DataFrame) -> int:
         """Append ``puts`` as a new batch; returns its number."""
         from airledger.streaming.sinks import snapshot, write_batch
 
         n = self.version() + 1
-        write_batch(puts.select(*ITEM_COLUMNS), n, self.root)
+        write_batch(self._placed(puts), n, self.root, "bucket")
         if self.snapshot_every and n % self.snapshot_every == 0:
-            snapshot(self.spark, self.root, self.SCHEMA, list(KEYS), ["put_at", "put_id"])
+            snapshot(self.spark, self.root, self.SCHEMA, [*KEYS, "bucket"], ["put_at", "put_id"], "bucket")
         return n
 
     def replace(self, items: DataFrame) -> int:
@@ -124,7 +142,7 @@ class ItemStore:
 
         n = self.version() + 1
         ensure_checkpoint_dir(self.spark)
-        kept = items.select(*ITEM_COLUMNS).checkpoint(eager=True)
-        write_batch(kept.limit(0), n, self.root)
-        write_snapshot(kept, self.root, n)
+        kept = self._placed(items).checkpoint(eager=True)
+        write_batch(kept.limit(0), n, self.root, "bucket")
+        write_snapshot(kept, self.root, n, "bucket")
         return n

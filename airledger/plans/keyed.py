@@ -58,8 +58,12 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
     return keyed.apply_puts(puts)
 
 
-def keyed_item_lookup(spark: SparkSession, root: str, id_value: int = 1, height: str = "1.91m") -> DataFrame:
-    """The current item with both keys given."""
+def keyed_item_lookup(
+    spark: SparkSession, root: str, id_value: int = 1, height: str = "1.91m", target: str | None = None
+) -> DataFrame:
+    """The current item with both keys given, from the item table at ``target`` or else straight from the puts."""
+    if target:
+        return keyed.ItemStore(spark, target).lookup(id_value, height)
     return keyed.lookup(_items(spark, root), id_value, height)
 
 

@@ -22,9 +22,15 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batches/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
+def _write(df: DataFrame, path: str, partition_by: str | None) -> None:
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    df.write.mode("overwrite").partitionBy(*([partition_by] if partition_by else [])).parquet(path)
+
+
+def write_batch(df: DataFrame, batch_id: int, root: str, partition_by: str | None = None) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    _write(df, batch_path(root, batch_id), partition_by)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -60,7 +66,7 @@ def read_upserts(
     data = read_batches(spark, root, schema)
     upto = latest_snapshot(spark, root)
     if upto is not None:
-        snap = spark.read.parquet(f"{root.rstrip('/')}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("bigint"))
+        snap = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/snapshots/upto={upto}").withColumn("batch", F.lit(upto).cast("bigint"))
         data = snap.unionByName(data.where(F.col("batch") > upto))
     return _resolve(data, keys, version)
 
@@ -72,13 +78,18 @@ def last_batch(spark: SparkSession, root: str) -> int | None:
     return max(numbers, default=None)
 
 
-def write_snapshot(df: DataFrame, root: str, upto: int) -> None:
+def write_snapshot(df: DataFrame, root: str, upto: int, partition_by: str | None = None) -> None:
     """Make ``df`` the sink's rows as of batch ``upto``; batches up to it are no longer read."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
+    _write(df, f"{root.rstrip('/')}/snapshots/upto={upto}", partition_by)
 
 
 def snapshot(
-    spark: SparkSession, root: str, schema: str, keys: list[str], version: str | list[str] | None = None
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    keys: list[str],
+    version: str | list[str] | None = None,
+    partition_by: str | None = None,
 ) -> int | None:
     """Write the resolved rows of all batches so far as a snapshot; returns the last batch it covers."""
     batches = read_batches(spark, root, schema)
@@ -88,9 +99,9 @@ def snapshot(
     data = batches.where(F.col("batch") <= upto)
     previous = latest_snapshot(spark, root)
     if previous is not None:
-        snap = spark.read.parquet(f"{root.rstrip('/')}/snapshots/upto={previous}")
+        snap = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/snapshots/upto={previous}")
         data = snap.withColumn("batch", F.lit(previous).cast("bigint")).unionByName(
             data.where(F.col("batch") > previous)
         )
-    _resolve(data, keys, version).write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshots/upto={upto}")
+    write_snapshot(_resolve(data, keys, version), root, upto, partition_by)
     return upto

@@ -1,6 +1,7 @@
 """The keyed item table on hand-written puts (made up for the test)."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -63,6 +64,19 @@ def test_item_store_versions(spark, scratch):
     assert {(r.ID, r.Height) for r in store.current().collect()} == {(1, "1.91m"), (2, "2.0m")}
 
 
+def test_lookup_reads_one_bucket(spark, scratch):
+    store = keyed.ItemStore(spark, scratch, snapshot_every=2)
+    for part in (PUTS[:3], PUTS[3:6], PUTS[6:]):
+        store.merge(spark.createDataFrame(part, SCHEMA))
+    for key in {(p[1], p[2]) for p in PUTS} | {(9, "x")}:
+        found = store.lookup(*key)
+        assert as_set(found) == as_set(keyed.lookup(items(spark, PUTS), *key))
+    plan = store.lookup(1, "2.0m")._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.splitlines() if "PartitionFilters" in x]
+    assert len(scans) >= 2 and all(re.search(r"PartitionFilters: [^]]*\(bucket#\d+ = \d+\)", x) for x in scans), plan
+    assert all("EqualTo(ID,1), EqualTo(Height,2.0m)" in x for x in scans)
+
+
 def test_item_store_after_expiry(spark, scratch):
     store = keyed.ItemStore(spark, scratch)
     store.merge(spark.createDataFrame(PUTS, SCHEMA))
