@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from airledger.operators.joins import stored_side
 from airledger.schemas import READINGS
 
 
@@ -68,7 +69,8 @@ def scan_tolerant(spark: SparkSession, dataset: str, root: str) -> DataFrame:
         .option("enforceSchema", True)
         .csv(root)
     )
-    rows = with_object_key(rows, root).where(~F.col("object_key").endswith("_enriched")).cache()
+    # Stored, as Spark finds corrupt records only while it reads all columns.
+    rows = stored_side(with_object_key(rows, root).where(~F.col("object_key").endswith("_enriched")), "tolerant-scan")
     # Short rows are flagged as well; only rows with more fields than columns
     # make a file unreadable.  Fields are counted at commas outside quotes.
     fields = F.size(F.split(F.col("_corrupt_record"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
