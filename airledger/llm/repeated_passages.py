@@ -1,7 +1,7 @@
 """Removing passages that occur earlier, found with an FM-index per shard.
 
 A shard holds the stretches of text whose windows may be equal.  Its words are indexed by a
-Burrows-Wheeler transform in a wavelet tree; documents are streamed against it by backward
+Burrows-Wheeler transform in a wavelet tree of packed bits; documents are streamed against it by backward
 search, which narrows an interval of matching places by one word at a time.  Windows whose
 search ends with an interval of several places occur several times, and all but the
 earliest are reported.
@@ -50,22 +50,31 @@ def _words_of(off: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 class WaveletTree:
-    """Ranks of symbols in a sequence: one level per bit, each stably sorted by the bits above."""
+    """Ranks of symbols in a sequence: one level per bit, each stably sorted by the bits above.
+
+    A level takes a bit and a half per symbol: its bits, and how many are set before every 64.
+    """
 
     def __init__(self, symbols: np.ndarray):
         self.bits = max(1, int(symbols.max(initial=0)).bit_length())
         self.levels = []
         for b in range(self.bits - 1, -1, -1):
             bit = (symbols >> b & 1).astype(bool)
-            ones = np.concatenate([[0], np.cumsum(bit)]).astype(np.int32)
-            self.levels.append((b, ones, len(symbols) - int(ones[-1])))
+            packed = np.packbits(bit, bitorder="little")
+            words = np.zeros(len(bit) // 64 + 1, np.uint64)
+            words.view(np.uint8)[: len(packed)] = packed
+            before = np.zeros(len(words), np.int32)
+            np.cumsum(np.bitwise_count(words[:-1]), out=before[1:])
+            self.levels.append((b, words, before, len(bit) - int(bit.sum())))
             symbols = np.concatenate([symbols[~bit], symbols[bit]])
 
     def place(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where ``at`` leads to in the last level on the symbol's path: its start there plus its rank."""
-        for b, ones, zeros in self.levels:
-            up = ones[at]
-            at = np.where(symbol >> b & 1, zeros + up, at - up)
+        for b, words, before, zeros in self.levels:
+            word = at >> 6
+            mask = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
+            ones = before[word] + np.bitwise_count(words[word] & mask)
+            at = np.where(symbol >> b & 1, zeros + ones, at - ones)
         return at
 
 
