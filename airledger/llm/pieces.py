@@ -218,7 +218,10 @@ def decoder(model: bytes):
 
 
 def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``ids``, ``n_ids`` and ``restored`` of every row; a null text has null ids."""
+    """``id_col``, ``ids``, ``n_ids`` and ``restored`` of every row, repeated ones included; other columns are left out.
+
+    A null text has null ids, an empty one none; a text of any length is encoded whole.
+    """
     encoded = docs.select(F.col(id_col), encoder(model)(text_col).alias("encoded"))
     return encoded.select(
         id_col, "encoded.ids", F.when(F.col("encoded.ids").isNotNull(), F.size("encoded.ids")).alias("n_ids"), "encoded.restored"

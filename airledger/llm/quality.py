@@ -157,7 +157,8 @@ def quality(model: LineModel):
     """A column function from a text to its counts, content share and verdict.
 
     A text of fewer than 50 words, or with more than half of them in repeated three-word
-    windows, fails before the model is asked.  A null text has no words.
+    windows, fails before the model is asked.  A null text has no words.  Every row is judged by
+    itself, so repeated rows get the same verdict and an empty table gives an empty one.
     """
     fields = astuple(model)
 

@@ -103,6 +103,8 @@ def test_unigram_ids_are_those_of_sentencepiece():
 
 def test_encoding_in_spark(spark, codec):
     docs = spark.createDataFrame([(1, "Hello there"), (2, ""), (3, None), (3, "  two  "), (None, "x")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "'clash' AS ids", "1 AS encoded", "text AS restored")
+    assert encode_documents(docs.limit(0), read_model()).count() == 0
     got = encode_documents(docs, read_model()).withColumn("back", decoder(read_model())("ids")).collect()
     assert [(r["doc_id"], r["back"], r["restored"]) for r in got] == [
         (1, "Hello there", True), (2, "", True), (3, None, None), (3, "  two  ", True), (None, "x", True)
@@ -177,10 +179,17 @@ def test_quality_labels_and_verdict(spark):
         return "\n".join(" | ".join(w) + " $$$" if i % 2 else " ".join(w) + "." for w in lines)
 
     rows = [(i, make(i)) for i in range(60)] + [(90, None), (91, ""), (92, "same same same " * 40)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'clash' AS quality", "0 AS features", "text AS words")
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
     got = {r["doc_id"]: r["q"] for r in docs.select("doc_id", quality(fit_quality(docs, labels))("text").alias("q")).collect()}
     assert all(got[i]["kept"] == (i % 2 == 0) for i in range(40, 60))
+    # The counts of every text against a plain loop.
+    for i, text in rows:
+        words, lines = (text or "").split(), [x for x in (text or "").split("\n") if x.split()]
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        again = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), sum(x in lines[:k] for k, x in enumerate(lines)), len(again))
+        assert tuple(got[i])[:5] == want
     assert got[90]["n_words"] == 0 and got[90]["base_failed"] and got[92]["n_repeat_words"] == 120
     fit_quality(docs.limit(0), labels)
 
