@@ -43,7 +43,8 @@ def argument_problem(name: Column, arguments: Column, tools: dict[str, dict]) ->
             value = F.try_variant_get(parsed, f"$['{field}']", "variant")
             there = F.split(F.schema_of_variant(value), "[<(]")[0]
             missing = F.lit(f"missing {field}") if field in schema.get("required", ()) else F.lit(None)
-            wrong.append(F.when(value.isNull(), missing).when(~there.isin(*TYPES[rule["type"]]), F.lit(f"{field} is not of type {rule['type']}")))
+            mistyped = F.when(~there.isin(*TYPES[rule["type"]]), f"{field} is not of type {rule['type']}")
+            wrong.append(F.when(value.isNull(), missing).otherwise(mistyped))
             if "enum" in rule:
                 wrong.append(F.when(~value.try_cast("string").isin(*rule["enum"]), F.lit(f"{field} is not allowed")))
         extra = F.array_except(keys, F.array(*map(F.lit, schema["properties"])))
@@ -77,17 +78,12 @@ def call_order(calls: DataFrame, uses: DataFrame) -> DataFrame:
         known = seen.where(F.col("open").isNull() | single).groupBy("call").agg(
             F.max("used_turn").alias("least_turn"), F.max(F.col("used_step") + F.col("steps")).alias("least_step")
         )
-        nodes = stored(
-            nodes.join(known, "call", "left").select("call", F.greatest("turn", "least_turn").alias("turn"), F.greatest("step", "least_step").alias("step")),
-            "chat-nodes",
-        )
-        links = stored(
-            seen.where("open IS NOT NULL")
-            .select("call", F.when(single, F.col("next")).otherwise(F.col("used")).alias("used"), F.when(single, F.col("steps") + F.col("more")).otherwise(F.col("steps")).alias("steps"))
-            .groupBy("call", "used")
-            .agg(F.max("steps").alias("steps")),
-            "chat-links",
-        )
+        later = [F.greatest("turn", "least_turn").alias("turn"), F.greatest("step", "least_step").alias("step")]
+        nodes = stored(nodes.join(known, "call", "left").select("call", *later), "chat-nodes")
+        used = F.when(single, F.col("next")).otherwise(F.col("used"))
+        steps = F.when(single, F.col("steps") + F.col("more")).otherwise(F.col("steps"))
+        open_links = seen.where("open IS NOT NULL").select("call", used.alias("used"), steps.alias("steps"))
+        links = stored(open_links.groupBy("call", "used").agg(F.max("steps").alias("steps")), "chat-links")
     stuck = links.select("call").distinct().withColumn("stuck", F.lit(True))
     return nodes.join(stuck, "call", "left").select("call", "turn", F.when(F.col("stuck").isNull(), F.col("step")).alias("step"))
 
@@ -143,7 +139,8 @@ def format_chat(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     nameless = calls.where(~named).select("conv_id", "turn", "id", "name", "arguments", F.lit(True).alias("called")).unionByName(
         results.where(~named), allowMissingColumns=True
     )
-    rows = linked.unionByName(loose, allowMissingColumns=True).unionByName(nameless.withColumn("loose", F.lit("no identifier")), allowMissingColumns=True)
+    nameless = nameless.withColumn("loose", F.lit("no identifier"))
+    rows = linked.unionByName(loose, allowMissingColumns=True).unionByName(nameless, allowMissingColumns=True)
     problem = F.coalesce(
         F.col("loose"),
         F.when(F.col("step").isNull(), "waits for itself"),

@@ -69,7 +69,8 @@ def _grow(leaves: DataFrame) -> DataFrame:
     """
     counts = leaves.groupBy("tree").agg(F.count("*").alias("n"))
     # The number of levels above n leaves is the number of binary digits of n - 1.
-    heights = stored(counts.select("tree", F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0).alias("height")), "manifest-heights")
+    height = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0)
+    heights = stored(counts.select("tree", height.alias("height")), "manifest-heights")
     highest = heights.agg(F.max("height")).first()[0] or 0
     nodes, bands = leaves, []
     for level in range(0, max(highest, 1), BAND):
@@ -99,10 +100,12 @@ def manifest(records: DataFrame, group: str, order: str, digest: str) -> DataFra
     and its entry of the path has no ``sibling``.  Records equal in ``order`` are leaves of their own,
     by ``digest``.  No records, no rows.  Only a digest and the given columns travel, so give few.
     """
-    slim = stored(records.select(F.col(group).alias("_group"), F.col(order).alias("_order"), F.col(digest).alias("_digest"), F.struct("*").alias("_item")), "manifest-records")
+    named = [F.col(c).alias(n) for c, n in ((group, "_group"), (order, "_order"), (digest, "digest"))]
+    slim = stored(records.select(*named, F.struct("*").alias("item")), "manifest-records")
     groups = with_position(slim.select("_group").distinct(), [], ["_group"], "tree").withColumnRenamed("_group", "_of")
-    leaves = with_position(slim.join(groups, F.col("_group").eqNullSafe(F.col("_of"))).drop("_of", "_group"), ["tree"], ["_order", "_digest"], "place")
-    inner = stored(_grow(leaves.select("tree", (F.col("place") - 1).alias("place"), F.col("_digest").alias("digest"), F.col("_item").alias("item"))), "manifest-groups")
+    grouped = slim.join(groups, F.col("_group").eqNullSafe(F.col("_of"))).drop("_of", "_group")
+    leaves = with_position(grouped, ["tree"], ["_order", "digest"], "place").withColumn("place", F.col("place") - 1)
+    inner = stored(_grow(leaves.drop("_order")), "manifest-groups")
     subroots = inner.groupBy("tree").agg(F.first("root").alias("digest"))
     tops = subroots.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), "digest", F.col("tree").alias("item"))
     outer = _grow(stored(tops, "manifest-subroots"))
