@@ -28,7 +28,7 @@ def shared_measures() -> dict[str, dict[str, Column]]:
     """Per dataset: measure and how it follows from a line, null for fault values; pressure is in hPa."""
     return {
         "pollution": _particles((PM10, PM25, PM100), SENTINELS),
-        "weather": {"temperature": F.col("weather_temperature"), "humidity": F.col("weather_humidity"), "pressure": F.col("weather_pressure")},
+        "weather": {m: F.col(f"weather_{m}") for m in ("temperature", "humidity", "pressure")},
         "sensor": _particles(SENSOR_PM, SENSOR_FAULT_VALUES)
         | {
             "temperature": F.col("bmp280Measurement_temperature"),
@@ -49,7 +49,8 @@ def harmonised(readings: dict[str, DataFrame], listing: DataFrame) -> DataFrame:
     for dataset, measures in shared_measures().items():
         lines = readings[dataset].where(F.col("name").isNotNull() & F.col("time_nano").isNotNull())
         values = F.array(*[F.struct(F.lit(m).alias("measure"), c.cast("double").alias("value")) for m, c in measures.items()])
-        each = lines.select(F.lit(dataset).alias("dataset"), "name", measure_time("time_nano").alias("time"), "object_key", F.inline(values))
+        time = measure_time("time_nano").alias("time")
+        each = lines.select(F.lit(dataset).alias("dataset"), "name", time, "object_key", F.inline(values))
         parts.append(each.where("value IS NOT NULL"))
     values = reduce(DataFrame.unionByName, parts).join(uploads, "object_key", "left")
     latest = F.max(F.struct("last_modified", "object_key", "value")).alias("m")

@@ -42,7 +42,8 @@ def daily_map(pollution: DataFrame, km: float = 25.0, least_km: float = 0.1) ->
     places = usual_coordinates(pollution).withColumnsRenamed({"location_latitude": "latitude", "location_longitude": "longitude"})
     near = stored_side(points_around(places, km), "map-points")
     good = named(pollution).where(F.col(PM100).isNotNull() & ~F.col(PM100).isin(*SENTINELS))
-    daily = good.groupBy("name", F.to_date(reading_time("time_date")).alias("date")).agg(F.avg(PM100).alias("value")).where("date IS NOT NULL")
+    day = F.to_date(reading_time("time_date")).alias("date")
+    daily = good.groupBy("name", day).agg(F.avg(PM100).alias("value")).where("date IS NOT NULL")
     weight = 1 / F.pow(F.greatest("km", F.lit(least_km)), 2)
     return (
         daily.join(near, "name")

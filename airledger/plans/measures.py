@@ -14,7 +14,8 @@ _PM = {"pm10": "pm10Atmo", "pm25": "pm25Atmo", "pm100": "pm100Atmo"}
 
 
 def _measure(dataset: str, measure: str, value: str) -> str:
-    return f"SELECT '{dataset}' AS dataset, name, time_nano, '{measure}' AS measure, CAST({value} AS DOUBLE) AS value, object_key FROM {dataset}_readings"
+    columns = f"'{dataset}' AS dataset, name, time_nano, '{measure}' AS measure, CAST({value} AS DOUBLE) AS value, object_key"
+    return f"SELECT {columns} FROM {dataset}_readings"
 
 
 # DuckDB over the same tables: every shared measure once per device and time.
