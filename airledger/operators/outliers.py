@@ -8,11 +8,12 @@ weighted built-in aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import stored_side
-from airledger.session import ensure_checkpoint_dir
 
 PM100 = "measurement_pm100Atmo"
 
@@ -39,76 +40,42 @@ def _moments(values: DataFrame) -> DataFrame:
     return spread.select("name", "n", "mean", F.sqrt(F.greatest(F.col("var"), F.lit(0.0))).alias("std"))
 
 
+def _clip_once(values: DataFrame, devices: DataFrame, k: float) -> DataFrame:
+    """One pass over ``devices``: moments of the values from ``lo`` to ``hi`` (null: open), how many are dropped, what is left."""
+    inside = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
+    kept = values.join(devices, "name").where(inside).select("name", "x", "cnt")
+    far = F.abs(F.col("x") - F.col("mean")) > F.lit(k) * F.col("std")
+    return (
+        kept.join(_moments(kept), "name")
+        .groupBy("name", F.col("n").alias("kept"), "mean", "std")
+        .agg(
+            F.sum(F.when(far, F.col("cnt")).otherwise(0)).alias("far"),
+            F.min(F.when(~far, F.col("x"))).alias("lo"),
+            F.max(F.when(~far, F.col("x"))).alias("hi"),
+        )
+        # The mean of equal values can miss them all by a rounding error; none is an outlier.
+        .withColumn("dropping", F.when(F.col("lo").isNull(), 0).otherwise(F.col("far")))
+        .drop("far")
+    )
+
+
 def clip_iteratively(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Drop values farther than ``k`` σ from the mean, pass after pass, until a pass drops nothing.
 
     The values kept after a pass form one interval, so each device's state is
-    just the smallest and the largest of them.  A device stays open only while
-    it drops values, so the passes end.  Each pass aggregates the compact value table; the driver only
-    counts unsettled devices between passes, and the state is checkpointed so
-    that lineage stays one pass long.
+    just the smallest and the largest of them.  A device takes part only while
+    it drops values, so the passes end.  Each pass aggregates the compact value table and is
+    stored and read back: plans, and what the driver remembers of them, stay one pass long.
     """
-    ensure_checkpoint_dir(readings.sparkSession)
-    values = value_counts(readings).checkpoint(eager=True)
+    values = stored_side(value_counts(readings), "value-counts")
+    devices = values.groupBy("name").agg(F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
+    settled = []
+    while not settled or not devices.isEmpty():
+        done = stored_side(_clip_once(values, devices, k).withColumn("iterations", F.lit(len(settled) + 1).cast("long")), "clipped")
+        settled.append(done.where("dropping = 0"))
+        devices = done.where("dropping > 0").select("name", "lo", "hi")
     total = values.groupBy("name").agg(F.sum("cnt").alias("total"))
-    state = total.select(
-        "name",
-        F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"),
-        F.lit(0).cast("long").alias("iterations"),
-        F.lit(False).alias("done"),
-        F.lit(None).cast("long").alias("kept"),
-        F.lit(None).cast("double").alias("mean"),
-        F.lit(None).cast("double").alias("std"),
-    ).checkpoint(eager=True)
-    while True:
-        active = state.where(~F.col("done"))
-        if active.limit(1).count() == 0:
-            break
-        inside = (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-        kept_vals = values.join(active.select("name", "lo", "hi"), "name").where(inside).select("name", "x", "cnt")
-        m = _moments(kept_vals)
-        far = F.abs(F.col("x") - F.col("mean")) > F.lit(k) * F.col("std")
-        drops = (
-            kept_vals.join(m.select("name", "mean", "std"), "name")
-            .groupBy("name")
-            .agg(
-                F.sum(F.when(far, F.col("cnt")).otherwise(0)).alias("far"),
-                F.min(F.when(~far, F.col("x"))).alias("lo_new"),
-                F.max(F.when(~far, F.col("x"))).alias("hi_new"),
-                F.min("x").alias("lowest"),
-                F.max("x").alias("highest"),
-            )
-            # The mean of equal values can miss them by a rounding error; none is an outlier.
-            .withColumn("dropped_now", F.when(F.col("lowest") == F.col("highest"), 0).otherwise(F.col("far")))
-        )
-        step = active.select("name", "iterations").join(m, "name").join(drops, "name").select(
-            "name",
-            "lo_new",
-            "hi_new",
-            (F.col("iterations") + 1).alias("iterations"),
-            (F.col("dropped_now") == 0).alias("done"),
-            F.col("n").alias("kept"),
-            "mean",
-            "std",
-        )
-        lo_new, hi_new = F.col("s.lo_new"), F.col("s.hi_new")
-        merged = state.alias("o").join(step.alias("s"), "name", "left").select(
-            "name",
-            F.when(F.col("s.name").isNull(), F.col("o.lo")).otherwise(
-                F.when(F.col("o.lo").isNull(), lo_new).otherwise(F.greatest(F.col("o.lo"), lo_new))
-            ).alias("lo"),
-            F.when(F.col("s.name").isNull(), F.col("o.hi")).otherwise(
-                F.when(F.col("o.hi").isNull(), hi_new).otherwise(F.least(F.col("o.hi"), hi_new))
-            ).alias("hi"),
-            F.coalesce(F.col("s.iterations"), F.col("o.iterations")).alias("iterations"),
-            F.coalesce(F.col("s.done"), F.col("o.done")).alias("done"),
-            F.coalesce(F.col("s.kept"), F.col("o.kept")).alias("kept"),
-            F.coalesce(F.col("s.mean"), F.col("o.mean")).alias("mean"),
-            F.coalesce(F.col("s.std"), F.col("o.std")).alias("std"),
-        )
-        state = merged.checkpoint(eager=True)
-    return state.join(total, "name").select(
+    return reduce(DataFrame.unionByName, settled).join(total, "name").select(
         "name",
         F.col("kept").cast("long").alias("kept"),
         (F.col("total") - F.col("kept")).cast("long").alias("dropped"),

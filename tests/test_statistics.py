@@ -43,6 +43,13 @@ def test_iterative_clipping_matches_brute_force(spark):
         assert r.mean == pytest.approx(m) and r.std == pytest.approx(s, abs=1e-9)
 
 
+def test_clipping_takes_many_passes(spark):
+    # Every pass drops only the largest value that is left.
+    xs = [1.0] * 12 + [100.0**i for i in range(1, 14)]
+    (r,) = outliers.clip_iteratively(readings(spark, [("a", x) for x in xs])).collect()
+    assert (r.kept, r.dropped, r.mean, r.std, r.iterations) == (12, 13, 1.0, 0.0, 14)
+
+
 def test_mad_flags_match_brute_force(spark):
     xs = [10.0, 11.0, 12.0, 12.0, 13.0, 40.0, 10.0, 11.0]
     got = outliers.mad_flags(readings(spark, [("a", x) for x in xs] + [("flat", 1.0)] * 4 + [("flat", 100.0)]))
